@@ -24,13 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxdemand.functions.strict_json import (
-    field,
-    json_array,
-    json_int_truncated,
-    json_string,
-    parse_single_object,
-)
+from paxdemand.functions.strict_json import json_int_truncated, json_string, parse_single_object
 
 _RECORD = "$.event.DataElement.travelrecord"
 
@@ -40,27 +34,39 @@ LEG_FIELDS = ["status", "airline", "origin", "destination", "departure_date", "a
 BOOKING_COLUMNS = ["line_id", "event_timestamp", "passengers", "flights"]
 
 
+# Element shapes read from the record.  Every field is VARIANT so that its
+# JSON type can be checked; an element that is not an object fails the cast,
+# which nulls the whole array and so rejects the line.
+_PASSENGER_SHAPE = "array<struct<uci: variant, passengerType: variant, age: variant, weight: variant>>"
+_PRODUCT_SHAPE = (
+    "array<struct<bookingStatus: variant, flight: struct<marketingAirline: variant, "
+    "originAirport: variant, destinationAirport: variant, departureDate: variant, "
+    "arrivalDate: variant, operatingAirline: variant>>>"
+)
+
+
 def _passenger(p: Column) -> Column:
     return F.struct(
-        json_string(p, "$.uci").alias("uci"),
-        json_string(p, "$.passengerType").alias("category"),
-        json_int_truncated(p, "$.age").alias("age"),
-        json_int_truncated(p, "$.weight").alias("weight"),
+        json_string(p["uci"]).alias("uci"),
+        json_string(p["passengerType"]).alias("category"),
+        json_int_truncated(p["age"]).alias("age"),
+        json_int_truncated(p["weight"]).alias("weight"),
     )
 
 
 def _leg(product: Column, position: Column) -> Column:
-    flight = field(product, "$.flight")
+    flight = product["flight"]
+    departure = json_string(flight["departureDate"])
     return F.struct(
-        json_string(flight, "$.departureDate").alias("sort_key"),
+        departure.alias("sort_key"),
         position.alias("position"),
-        json_string(product, "$.bookingStatus").alias("status"),
-        json_string(flight, "$.marketingAirline").alias("airline"),
-        json_string(flight, "$.originAirport").alias("origin"),
-        json_string(flight, "$.destinationAirport").alias("destination"),
-        json_string(flight, "$.departureDate").alias("departure_date"),
-        json_string(flight, "$.arrivalDate").alias("arrival_date"),
-        json_string(flight, "$.operatingAirline").alias("operating_airline"),
+        json_string(product["bookingStatus"]).alias("status"),
+        json_string(flight["marketingAirline"]).alias("airline"),
+        json_string(flight["originAirport"]).alias("origin"),
+        json_string(flight["destinationAirport"]).alias("destination"),
+        departure.alias("departure_date"),
+        json_string(flight["arrivalDate"]).alias("arrival_date"),
+        json_string(flight["operatingAirline"]).alias("operating_airline"),
     )
 
 
@@ -77,16 +83,23 @@ def parse_event_lines(events: DataFrame) -> DataFrame:
     (sorted by departure text, ties in listed order; each leg also carries
     ``operating_airline``, null when missing or not a string).
     """
-    obj = parse_single_object(F.col("value"))
-    passengers = F.transform(json_array(obj, f"{_RECORD}.passengersList"), _passenger)
-    legs = F.transform(json_array(obj, f"{_RECORD}.productsList"), _leg)
+    keep = list(events.columns)
+    # Each line is parsed exactly once.  ``explode(array(x))`` yields x
+    # unchanged, but as the output of a Generate node it cannot be inlined:
+    # without it Catalyst pushes the validity filter below the projection and
+    # re-parses the JSON for every field the filter reads.
+    wrapped = events.select(*keep, F.explode(F.array(parse_single_object(F.col("value")))).alias("_obj"))
+    obj = F.col("_obj")
+    passengers = F.transform(
+        F.try_variant_get(obj, f"{_RECORD}.passengersList", _PASSENGER_SHAPE), _passenger
+    )
+    legs = F.transform(F.try_variant_get(obj, f"{_RECORD}.productsList", _PRODUCT_SHAPE), _leg)
     parsed = F.struct(
         json_string(obj, "$.timestamp").alias("event_timestamp"),
         passengers.alias("passengers"),
         F.array_sort(legs).alias("legs"),
     )
-    keep = [c for c in events.columns]
-    staged = events.select(*keep, parsed.alias("_p"))
+    staged = wrapped.select(*keep, F.explode(F.array(parsed)).alias("_p"))
     p = F.col("_p")
     valid = (
         p["event_timestamp"].isNotNull()

@@ -69,7 +69,7 @@ class ReportParams:
         return self.end if "T" in self.end else f"{self.end}T23:59:59Z"
 
 
-def _is_home(leg: Column, codes: Sequence[str], params: ReportParams) -> Column:
+def is_home_leg(leg: Column, codes: Sequence[str], params: ReportParams) -> Column:
     home_set = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")
     return F.coalesce(
         (leg[params.airline_field] == F.lit(params.carrier)) & F.array_contains(home_set, leg["origin"]),
@@ -77,7 +77,7 @@ def _is_home(leg: Column, codes: Sequence[str], params: ReportParams) -> Column:
     )
 
 
-def _in_period(leg: Column, params: ReportParams) -> Column:
+def in_period(leg: Column, params: ReportParams) -> Column:
     dep = leg["departure_date"]
     return F.coalesce(
         (dep >= F.lit(params.lower_bound)) & (dep <= F.lit(params.upper_bound)), F.lit(False)
@@ -94,10 +94,10 @@ def eligible_lines(valid: DataFrame, codes: Sequence[str], params: ReportParams)
 
     Adds ``n_home_legs``, the line's home legs in or out of the period.
     """
-    hit = F.exists("flights", lambda x: _is_home(x, codes, params) & _in_period(x, params))
+    hit = F.exists("flights", lambda x: is_home_leg(x, codes, params) & in_period(x, params))
     cond = hit & last_leg_confirmed(F.col("flights")) if params.confirmed_only else hit
     return valid.where(cond).withColumn(
-        "n_home_legs", F.size(F.filter("flights", lambda x: _is_home(x, codes, params)))
+        "n_home_legs", F.size(F.filter("flights", lambda x: is_home_leg(x, codes, params)))
     )
 
 
@@ -110,8 +110,8 @@ def home_legs(eligible: DataFrame, codes: Sequence[str], params: ReportParams) -
     ``passengers``.
     """
     def keep(leg: Column) -> Column:
-        ok = _is_home(leg, codes, params)
-        return ok & _in_period(leg, params) if params.period_scope == "leg" else ok
+        ok = is_home_leg(leg, codes, params)
+        return ok & in_period(leg, params) if params.period_scope == "leg" else ok
 
     indexed = F.transform("flights", lambda x, i: F.struct(i.alias("leg_index"), x.alias("leg")))
     chosen = F.filter(indexed, lambda s: keep(s["leg"]))

@@ -44,7 +44,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw feed, one row per landed line."""
-    return read_table(spark, data_dir, "booking_events").select(*EVENT_LINE_COLUMNS)
+    return spread_lines(read_table(spark, data_dir, "booking_events").select(*EVENT_LINE_COLUMNS))
+
+
+def spread_lines(events: DataFrame) -> DataFrame:
+    """Hash-partition feed lines by ``line_id`` when the scan under-fills the
+    cluster.
+
+    JSON parsing is the heaviest per-line work.  A large feed arrives as many
+    files and splits, so the scan is already wide and nothing is moved; a
+    feed stored as a few unsplittable row groups would otherwise parse in a
+    handful of tasks.  Hash partitioning (not round robin) keeps retries
+    deterministic without a sort.
+    """
+    target = events.sparkSession.sparkContext.defaultParallelism
+    if events.rdd.getNumPartitions() >= target:
+        return events
+    return events.repartition(target, "line_id")
 
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
