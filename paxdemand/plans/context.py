@@ -44,6 +44,16 @@ class DemandContext:
         self._airports = airports
         enable_duplicate_keys(spark)
 
+    def with_events(self, events: DataFrame) -> "DemandContext":
+        """A context over other feed lines that shares this one's airport
+        lookup, broadcast side and home codes (computed at most once)."""
+        other = DemandContext(self.spark, self.data_dir, self.params, events=events, airports=self._airports)
+        for name in ("airports", "lookup", "lookup_with_position", "lookup_broadcast", "home_codes"):
+            if name not in self.__dict__:
+                getattr(self, name)
+            other.__dict__[name] = self.__dict__[name]
+        return other
+
     @cached_property
     def events(self) -> DataFrame:
         return self._events if self._events is not None else read_booking_events(self.spark, self.data_dir)

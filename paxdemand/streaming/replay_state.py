@@ -1,0 +1,37 @@
+"""Per-text state function of the streaming replay removal.
+
+Kept free of package imports and pickled by value, so Python workers run it
+without the package being installed on the executors.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+SEVEN_DAYS_MICROS = 7 * 24 * 3600 * 1_000_000
+
+
+def drop_recent_copies(key, batches, state):
+    """Keep a line unless an earlier copy arrived at most seven days before.
+
+    State per line text: when its latest copy arrived.  The event-time
+    timeout removes it once the watermark is seven days past that arrival,
+    after which no copy can be within the window any more.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    last = state.get[0] if state.exists else None
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values("line_id")
+    keep = []
+    for lid, rk, rcv in zip(rows["line_id"], rows["record_key"], rows["received_us"]):
+        if last is None or rcv - last > SEVEN_DAYS_MICROS:
+            keep.append((int(lid), rk, int(rcv)))
+        last = int(rcv) if last is None else max(last, int(rcv))
+    state.update((int(last),))
+    state.setTimeoutTimestamp(int(last // 1000) + SEVEN_DAYS_MICROS // 1000 + 1)
+    if keep:
+        yield pd.DataFrame(keep, columns=["line_id", "record_key", "received_us"])
