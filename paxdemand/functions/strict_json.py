@@ -36,14 +36,22 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_single_object(line: Column) -> Column:
+def parse_wrapped(line: Column) -> Column:
+    """One parse of ``[<line>\n,"<sentinel>"]``: the input of ``single_object``.
+
+    Materialise it once (e.g. as the output of a generator) before calling
+    ``single_object``, which reads it three times.
+    """
+    return F.try_parse_json(F.concat(F.lit(_WRAP_PREFIX), line, F.lit(_WRAP_SUFFIX)))
+
+
+def single_object(wrapped: Column) -> Column:
     """VARIANT of the line's single top-level value, or null when the line is
     not exactly one JSON value followed only by white space.
 
     Callers check object-ness through field access: a path into a non-object
     gives null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit(_WRAP_PREFIX), line, F.lit(_WRAP_SUFFIX)))
     well_formed = (
         (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
@@ -51,6 +59,11 @@ def parse_single_object(line: Column) -> Column:
     return F.when(well_formed, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_single_object(line: Column) -> Column:
+    """``single_object(parse_wrapped(line))`` as one expression (for single use)."""
+    return single_object(parse_wrapped(line))
+
+
 def field(v: Column, path: str) -> Column:
     """The VARIANT at ``path``; null when the path does not exist."""
     return F.try_variant_get(v, path, "variant")

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxdemand.functions.strict_json import json_int_truncated, json_string, parse_single_object
+from paxdemand.functions.strict_json import json_int_truncated, json_string, parse_wrapped, single_object
 
 _RECORD = "$.event.DataElement.travelrecord"
 
@@ -88,8 +88,8 @@ def parse_event_lines(events: DataFrame) -> DataFrame:
     # unchanged, but as the output of a Generate node it cannot be inlined:
     # without it Catalyst pushes the validity filter below the projection and
     # re-parses the JSON for every field the filter reads.
-    wrapped = events.select(*keep, F.explode(F.array(parse_single_object(F.col("value")))).alias("_obj"))
-    obj = F.col("_obj")
+    wrapped = events.select(*keep, F.explode(F.array(parse_wrapped(F.col("value")))).alias("_w"))
+    obj = single_object(F.col("_w"))
     passengers = F.transform(
         F.try_variant_get(obj, f"{_RECORD}.passengersList", _PASSENGER_SHAPE), _passenger
     )

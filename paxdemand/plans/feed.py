@@ -12,6 +12,27 @@ from paxdemand.operators.airports import airport_lookup, airport_quality_issues
 from paxdemand.plans.context import DemandContext
 from paxdemand.sources.tables import read_airports
 
+# Reference SQL (DuckDB, over a view ``airports``) for the airport jobs.
+AIRPORT_LOOKUP_SQL = r"""
+SELECT iata, arg_max(country, airport_id) AS country, arg_max(tz, airport_id) AS tz
+FROM airports
+WHERE iata IS NOT NULL AND iata <> '\N' AND tz IS NOT NULL AND tz <> '\N'
+GROUP BY iata
+"""
+
+AIRPORT_QUALITY_ISSUES_SQL = r"""
+WITH usable AS (
+  SELECT iata, max(airport_id) AS winner FROM airports
+  WHERE iata IS NOT NULL AND iata <> '\N' AND tz IS NOT NULL AND tz <> '\N' GROUP BY iata
+)
+SELECT a.airport_id, a.iata,
+       CASE WHEN a.iata IS NULL OR a.iata = '\N' THEN 'no_code'
+            WHEN a.tz IS NULL OR a.tz = '\N' THEN 'no_zone'
+            ELSE 'superseded' END AS reason
+FROM airports a LEFT JOIN usable u ON a.iata = u.iata
+WHERE a.iata IS NULL OR a.iata = '\N' OR a.tz IS NULL OR a.tz = '\N' OR a.airport_id < u.winner
+"""
+
 
 def _ctx(spark: SparkSession, data_dir: str) -> DemandContext:
     return DemandContext(spark, data_dir)

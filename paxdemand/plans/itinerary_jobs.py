@@ -7,6 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from paxdemand.operators import itineraries as it
 from paxdemand.sources.tables import read_itineraries
 
+# Reference SQL (DuckDB, over a view ``itineraries``) stating what each job
+# returns with its default parameters; tests compare the jobs with them.
+ITINERARIES_BEFORE_SQL = """
+SELECT id, flights[1].departure_date AS booking_date
+FROM itineraries
+WHERE len(flights) > 0 AND flights[1].departure_date < '2020-12-15'
+"""
+
+ROUTE_LEGS_SQL = """
+SELECT id, CAST(pos - 1 AS INTEGER) AS leg_position, f.origin AS origin,
+       f.destination AS destination, f.departure_date AS departure_date
+FROM (SELECT id, unnest(flights) AS f, unnest(range(1, len(flights) + 1)) AS pos
+      FROM itineraries WHERE flights IS NOT NULL)
+"""
+
+ITINERARIES_ON_ROUTE_SQL = f"""
+SELECT id, leg_position, departure_date FROM ({ROUTE_LEGS_SQL})
+WHERE origin = 'AMS' AND destination = 'BUD'
+"""
+
+ROUTE_BOOKING_INDEX_SQL = f"""
+SELECT origin, destination, list_sort(list(id)) AS ids, count(*) AS n_entries
+FROM ({ROUTE_LEGS_SQL}) GROUP BY origin, destination
+"""
+
 
 def itineraries_before(spark: SparkSession, data_dir: str, ts: str = "2020-12-15") -> DataFrame:
     """Bookings whose first listed departure is strictly before ``ts``."""

@@ -206,3 +206,141 @@ def destination_report(lines, airports, exact=False, **kw):
         rows.append((*key, n, sum(m["adults"] for m in ms), sum(m["children"] for m in ms), avg_w, avg_a))
     rows.sort(key=lambda r: (-r[3], r[0] is not None, r[0] or "", r[1], r[2]))
     return rows
+
+
+# ---------------------------------------------------------------- feed views
+
+def valid_rows(events):
+    """(row dict, parsed) for each valid feed row; rows are dicts of the feed."""
+    out = []
+    for e in events:
+        p = parse_line(e["value"])
+        if p is not None:
+            out.append((e, p))
+    return out
+
+
+def micros(text):
+    if not isinstance(text, str) or not INSTANT.match(text):
+        return None
+    try:
+        base = datetime.strptime(text[:19], "%Y-%m-%dT%H:%M:%S").replace(tzinfo=timezone.utc)
+    except ValueError:
+        return None
+    frac = text[19:-1]
+    us = int((frac[1:] + "000000")[:6]) if frac else 0
+    return int(base.timestamp()) * 1_000_000 + us
+
+
+def current_state(events):
+    best = {}
+    for e, (ts, pax, legs) in valid_rows(events):
+        rk = e["record_key"]
+        if rk is None:
+            continue
+        key = (ts, e["line_id"])
+        if rk not in best or key > best[rk][0]:
+            best[rk] = (key, (rk, e["line_id"], ts, len(pax), len(legs),
+                              sum(1 for x in legs if x["status"] == "CONFIRMED")))
+    return sorted(v[1] for v in best.values())
+
+
+def latest_status(events, airline_field="airline"):
+    """{(airline, origin, destination, dep, arr, uci): (status, cat, age, weight, n_lines)}"""
+    best, lines = {}, defaultdict(set)
+    for e, (ts, pax, legs) in valid_rows(events):
+        for li, leg in enumerate(legs):
+            f = (leg[airline_field], leg["origin"], leg["destination"], leg["departure_date"], leg["arrival_date"])
+            for pi, p in enumerate(pax):
+                k = (*f, p["uci"])
+                lines[k].add(e["line_id"])
+                order = (ts, e["line_id"], li, -pi)
+                if k not in best or order > best[k][0]:
+                    best[k] = (order, (leg["status"], p["category"], p["age"], p["weight"]))
+    return {k: (*v[1], len(lines[k])) for k, v in best.items()}
+
+
+def status_transitions(events):
+    seq = defaultdict(dict)
+    for e, (ts, pax, legs) in valid_rows(events):
+        if e["record_key"] is None:
+            continue
+        for leg in legs:
+            f = (e["record_key"], leg["airline"], leg["origin"], leg["destination"],
+                 leg["departure_date"], leg["arrival_date"])
+            seq[f].setdefault((ts, e["line_id"]), leg["status"])
+    out = defaultdict(int)
+    for f, per_line in seq.items():
+        statuses = [per_line[k] for k in sorted(per_line)]
+        for a, b in zip(statuses, statuses[1:]):
+            if a != b:
+                out[(a, b)] += 1
+    return dict(out)
+
+
+def route_edges(events, carrier=None, status=None):
+    edges = defaultdict(int)
+    for e, (ts, pax, legs) in valid_rows(events):
+        for leg in legs:
+            if carrier is not None and leg["airline"] != carrier:
+                continue
+            if status is not None and leg["status"] != status:
+                continue
+            edges[(leg["origin"], leg["destination"])] += 1
+    return dict(edges)
+
+
+def min_hops(edges, sources):
+    adj = defaultdict(set)
+    for (a, b) in edges:
+        adj[a].add(b)
+    dist = {s: 0 for s in sources}
+    frontier = list(dist)
+    while frontier:
+        nxt = []
+        for u in frontier:
+            for v in adj[u]:
+                if v not in dist:
+                    dist[v] = dist[u] + 1
+                    nxt.append(v)
+        frontier = nxt
+    return dist
+
+
+def components(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    nodes = {n for e in edges for n in e}
+    groups = defaultdict(list)
+    for n in nodes:
+        groups[find(n)].append(n)
+    return {n: min(g) for g in groups.values() for n in g}
+
+
+def page_rank(edges, d=0.85, iters=400):
+    import numpy as np
+
+    nodes = sorted({n for e in edges for n in e})
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    out = np.zeros(n)
+    for (a, b), w in edges.items():
+        out[idx[a]] += w
+    r = np.full(n, 1.0 / n)
+    for _ in range(iters):
+        new = np.full(n, (1 - d) / n) + d * r[out == 0].sum() / n
+        for (a, b), w in edges.items():
+            new[idx[b]] += d * r[idx[a]] * w / out[idx[a]]
+        r = new
+    return {node: r[i] for node, i in idx.items()}
