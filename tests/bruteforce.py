@@ -177,6 +177,7 @@ def leg_metrics(lines, airports, carrier="KL", home="Netherlands", start="2010-0
             "weight_sum": sum(p[3] for p in people),
             "age_sum": sum(ages),
             "n_with_age": len(ages),
+            "people": people,
         }
     return out
 
@@ -344,3 +345,27 @@ def page_rank(edges, d=0.85, iters=400):
             new[idx[b]] += d * r[idx[a]] * w / out[idx[a]]
         r = new
     return {node: r[i] for node, i in idx.items()}
+
+
+def home_leg_rows(lines_with_ids, airports, carrier="KL", home="Netherlands", start="2010-01-01",
+                  end="2022-01-01"):
+    """(line_id, event_timestamp, leg_index, leg, passengers, legs) per home leg of eligible lines."""
+    lk = lookup(airports)
+    lo, hi = f"{start}T00:00:00Z", f"{end}T23:59:59Z"
+    out = []
+    for lid, text in lines_with_ids:
+        parsed = parse_line(text)
+        if parsed is None:
+            continue
+        ts, pax, legs = parsed
+
+        def is_home(leg):
+            o = lk.get(leg["origin"])
+            return leg["airline"] == carrier and o is not None and o["country"] == home
+
+        if not any(is_home(x) and lo <= x["departure_date"] <= hi for x in legs):
+            continue
+        for i, leg in enumerate(legs):
+            if is_home(leg):
+                out.append((lid, ts, i, leg, pax, legs))
+    return out
