@@ -1,7 +1,8 @@
 """Forecasting and scoring built on the report's data.
 
 * ``demand_forecast_by_country`` -- next month's passengers per destination
-  country from a least-squares trend over the recent monthly history.
+  country: the exponentially weighted level of its monthly history, with
+  the recent least-squares trend alongside.
 * ``cancellation_propensity`` -- probability that a passenger's latest
   status on a flight ends cancelled, from smoothed cancellation rates of
   comparable passenger-flights (same route and airline, same passenger type,
@@ -36,33 +37,47 @@ def monthly_history(metrics: DataFrame) -> DataFrame:
         "country"
     ).agg(F.min("month_index").alias("first_index"), F.max("last_index").alias("last_index"))
     grid = spans.select("country", F.explode(F.sequence("first_index", "last_index")).alias("month_index"))
-    return grid.join(monthly, ["country", "month_index"], "left").select(
+    # Country may be null (an airport without one): match it null-safely.
+    m = monthly.select(F.col("country").alias("m_country"), F.col("month_index").alias("m_index"), "n_passengers")
+    cond = grid["country"].eqNullSafe(m["m_country"]) & (grid["month_index"] == m["m_index"])
+    return grid.join(m, cond, "left").select(
         "country", "month_index", F.coalesce("n_passengers", F.lit(0)).alias("n_passengers")
     )
 
 
-def trend_forecast(history: DataFrame, window_months: int = 12) -> DataFrame:
-    """Least-squares line over each country's last ``window_months`` months,
-    evaluated one month after the history; never below 0."""
+def trend_forecast(history: DataFrame, window_months: int = 12, alpha: float = 0.3) -> DataFrame:
+    """Next month's passengers per country.
+
+    ``forecast_passengers`` is the exponentially weighted level of the whole
+    series: month t counts with weight (1 - alpha)^(last - t), normalised.
+    Monthly counts per country are small and noisy, and a smoothed level
+    forecasts them more reliably than extrapolating a line.  The least-squares
+    slope over the last ``window_months`` months is reported as
+    ``trend_per_month`` to show the direction of demand.  Every term is an
+    aggregate over the country's rows, so the fit is one grouped pass.
+    """
     last = F.max("month_index").over(Window.partitionBy("country"))
-    recent = history.withColumn("_last", last).where(F.col("month_index") > F.col("_last") - window_months)
-    fit = recent.groupBy("country").agg(
+    aged = history.withColumn("_age", last - F.col("month_index"))
+    weight = F.pow(F.lit(1.0 - alpha), F.col("_age"))
+    recent = F.col("_age") < window_months
+    fit = aged.groupBy("country").agg(
         F.max("month_index").alias("last_index"),
         F.count(F.lit(1)).alias("n_history_months"),
-        F.regr_slope("n_passengers", "month_index").alias("slope"),
-        F.regr_intercept("n_passengers", "month_index").alias("intercept"),
-        F.avg("n_passengers").alias("mean_passengers"),
+        (F.sum(weight * F.col("n_passengers")) / F.sum(weight)).alias("level"),
+        F.regr_slope(
+            F.when(recent, F.col("n_passengers")), F.when(recent, F.col("month_index"))
+        ).alias("slope"),
         F.max_by("n_passengers", "month_index").alias("last_month_passengers"),
     )
     nxt = F.col("last_index") + 1
-    line = F.coalesce(F.col("intercept") + F.col("slope") * nxt, F.col("mean_passengers"))
     month_text = F.format_string("%04d-%02d", F.floor(nxt / 12).cast("int"), (nxt % 12 + 1).cast("int"))
     return fit.select(
         "country",
         month_text.alias("forecast_month"),
         "n_history_months",
         F.col("last_month_passengers").cast("bigint").alias("last_month_passengers"),
-        F.greatest(line, F.lit(0.0)).alias("forecast_passengers"),
+        F.coalesce(F.col("slope"), F.lit(0.0)).alias("trend_per_month"),
+        F.greatest(F.col("level"), F.lit(0.0)).alias("forecast_passengers"),
     )
 
 
