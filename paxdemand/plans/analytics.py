@@ -15,6 +15,7 @@ from paxdemand.functions.geo import haversine_km
 from paxdemand.functions.times import epoch_micros
 from paxdemand.operators.airports import bounded_broadcast
 from paxdemand.operators.ingest import LEG_FIELDS, PASSENGER_FIELDS
+from paxdemand.operators.lineage import cut_lineage
 from paxdemand.operators.legs import UNKNOWN_COUNTRY, ReportParams, distinct_leg_passengers, in_period, is_home_leg
 from paxdemand.operators.records import FLIGHT_FIELDS, passenger_latest_status
 from paxdemand.operators.report import order_report
@@ -275,14 +276,15 @@ def heavy_hitter_routes(spark: SparkSession, data_dir: str, share: float = 0.01,
 
     Route counts are exact: the count is a partial aggregation that leaves
     one row per route and task before the shuffle, which is as cheap as a
-    sketch here because routes are few next to legs.  The total is a window
-    over the aggregated routes.
+    sketch here because routes are few next to legs.  The aggregated routes
+    are checkpointed, so the total is one scalar read from that small table
+    rather than a second pass over the feed.
     """
     ctx = _ctx(spark, data_dir, **params)
     legs = ctx.valid.select(F.inline("flights"))
-    routes = legs.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("n_legs"))
-    total = F.sum("n_legs").over(Window.partitionBy())
-    return routes.withColumn("_total", total).where(F.col("n_legs") >= F.lit(share) * F.col("_total")).drop("_total")
+    routes = cut_lineage(legs.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("n_legs")))
+    total = routes.agg(F.coalesce(F.sum("n_legs"), F.lit(0))).first()[0]
+    return routes.where(F.col("n_legs") >= F.lit(share * total))
 
 
 # ---------------------------------------------------------------- latest status

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paxdemand.operators.legs import ReportParams
+from paxdemand.operators.lineage import cut_lineage
 from paxdemand.operators.records import FLIGHT_FIELDS, passenger_latest_status
 from paxdemand.plans.context import DemandContext
 
@@ -31,11 +32,13 @@ def monthly_history(metrics: DataFrame) -> DataFrame:
         "country",
         (F.year("local_departure") * 12 + F.month("local_departure") - 1).alias("month_index"),
     ).agg(F.sum("n_passengers").alias("n_passengers"))
-    # The series end is the history's last month: a window over the monthly
-    # aggregate, whose size is bounded by countries times months.
-    spans = monthly.withColumn("last_index", F.max("month_index").over(Window.partitionBy())).groupBy(
-        "country"
-    ).agg(F.min("month_index").alias("first_index"), F.max("last_index").alias("last_index"))
+    # The series end is the history's last month: the monthly aggregate is
+    # checkpointed (it is small) and its last month read as one scalar.
+    monthly = cut_lineage(monthly)
+    last = monthly.agg(F.max("month_index")).first()[0]
+    spans = monthly.groupBy("country").agg(
+        F.min("month_index").alias("first_index"), F.lit(last).alias("last_index")
+    )
     grid = spans.select("country", F.explode(F.sequence("first_index", "last_index")).alias("month_index"))
     # Country may be null (an airport without one): match it null-safely.
     m = monthly.select(F.col("country").alias("m_country"), F.col("month_index").alias("m_index"), "n_passengers")
