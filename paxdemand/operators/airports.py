@@ -69,15 +69,25 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if n <= limit else df
 
 
-def home_airport_codes(lookup: DataFrame, home_country: str, limit: int = 100_000) -> list[str]:
-    """Codes of the lookup whose country is exactly ``home_country``.
+# Largest set of home airport codes embedded as a literal in plans.
+HOME_LITERAL_LIMIT = 10_000
 
-    A country holds a bounded number of airports; the set is checked against
-    ``limit`` and returned as a list that jobs embed as a literal, so per-leg
-    membership tests run inside array lambdas without a join.
+
+def home_airports(lookup: DataFrame, home_country: str) -> DataFrame:
+    """Lookup codes whose country is exactly ``home_country`` (column ``iata``)."""
+    return lookup.where(F.col("country") == F.lit(home_country)).select("iata")
+
+
+def home_airport_codes(lookup: DataFrame, home_country: str,
+                       limit: int = HOME_LITERAL_LIMIT) -> list[str] | None:
+    """The home codes as a sorted list, or None when there are more than ``limit``.
+
+    A country holds a bounded number of airports, so the list normally
+    becomes a literal and per-leg membership tests run inside array lambdas
+    without a join.  Beyond the bound, callers take the join path.  One job
+    reads at most ``limit + 1`` codes.
     """
-    codes = lookup.where(F.col("country") == F.lit(home_country)).select("iata")
-    n = codes.count()
-    if n > limit:
-        raise ValueError(f"{n} home airports exceed the literal bound {limit}")
-    return sorted(r["iata"] for r in codes.collect())
+    rows = home_airports(lookup, home_country).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return sorted(r["iata"] for r in rows)

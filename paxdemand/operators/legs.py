@@ -89,11 +89,16 @@ def last_leg_confirmed(flights: Column) -> Column:
     return F.coalesce(F.get(flights, F.size(flights) - 1)["status"] == F.lit("CONFIRMED"), F.lit(False))
 
 
-def eligible_lines(valid: DataFrame, codes: Sequence[str], params: ReportParams) -> DataFrame:
+def eligible_lines(valid: DataFrame, codes: Sequence[str] | None, params: ReportParams,
+                   home: DataFrame | None = None) -> DataFrame:
     """Valid lines with a leg that is both a home leg and in the period.
 
     Adds ``n_home_legs``, the line's home legs in or out of the period.
+    ``codes`` is the literal set of home airports; when it is None (too many
+    to embed) ``home`` (column ``iata``) is joined to the legs instead.
     """
+    if codes is None:
+        return _eligible_by_join(valid, home, params)
     hit = F.exists("flights", lambda x: is_home_leg(x, codes, params) & in_period(x, params))
     cond = hit & last_leg_confirmed(F.col("flights")) if params.confirmed_only else hit
     return valid.where(cond).withColumn(
@@ -101,24 +106,57 @@ def eligible_lines(valid: DataFrame, codes: Sequence[str], params: ReportParams)
     )
 
 
-def home_legs(eligible: DataFrame, codes: Sequence[str], params: ReportParams) -> DataFrame:
+def _home_leg_positions(valid: DataFrame, home: DataFrame, params: ReportParams) -> DataFrame:
+    """(line_id, leg_index, in_period) of every home leg, by a join on origin."""
+    legs = valid.select("line_id", F.posexplode("flights").alias("leg_index", "leg")).where(
+        F.col("leg")[params.airline_field] == F.lit(params.carrier)
+    )
+    codes = home.select(F.col("iata").alias("_home_iata"))
+    joined = legs.join(codes, F.col("leg.origin") == F.col("_home_iata"), "left_semi")
+    return joined.select("line_id", "leg_index", in_period(F.col("leg"), params).alias("in_period"))
+
+
+def _eligible_by_join(valid: DataFrame, home: DataFrame, params: ReportParams) -> DataFrame:
+    per_line = _home_leg_positions(valid, home, params).groupBy("line_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_home_legs"),
+        F.max("in_period").alias("hit"),
+    ).where("hit")
+    out = valid.join(per_line.drop("hit"), "line_id", "inner")
+    return out.where(last_leg_confirmed(F.col("flights"))) if params.confirmed_only else out
+
+
+def home_legs(eligible: DataFrame, codes: Sequence[str] | None, params: ReportParams,
+              home: DataFrame | None = None) -> DataFrame:
     """One row per home leg of each eligible line (replays give their own rows).
 
     Columns: the line's feed columns, ``leg_index`` (0-based position in the
     sorted flights), the six leg fields with ``airline`` taken from
     ``params.airline_field``, ``operating_airline`` and the line's
-    ``passengers``.
+    ``passengers`` and sorted ``flights`` (pruned by Catalyst when unused).
     """
-    def keep(leg: Column) -> Column:
-        ok = is_home_leg(leg, codes, params)
-        return ok & in_period(leg, params) if params.period_scope == "leg" else ok
-
     indexed = F.transform("flights", lambda x, i: F.struct(i.alias("leg_index"), x.alias("leg")))
-    chosen = F.filter(indexed, lambda s: keep(s["leg"]))
-    legs = eligible.select(
-        "line_id", "record_key", "event_timestamp", "passengers",
-        F.explode(chosen).alias("h"),
-    )
+    if codes is None:
+        legs = eligible.select(
+            "line_id", "record_key", "event_timestamp", "passengers", "flights", F.explode(indexed).alias("h")
+        )
+        picked = _home_leg_positions(eligible, home, params)
+        if params.period_scope == "leg":
+            picked = picked.where("in_period")
+        legs = legs.join(
+            picked.select(F.col("line_id").alias("_lid"), F.col("leg_index").alias("_idx")),
+            (F.col("line_id") == F.col("_lid")) & (F.col("h.leg_index") == F.col("_idx")),
+            "left_semi",
+        )
+    else:
+        def keep(leg: Column) -> Column:
+            ok = is_home_leg(leg, codes, params)
+            return ok & in_period(leg, params) if params.period_scope == "leg" else ok
+
+        chosen = F.filter(indexed, lambda s: keep(s["leg"]))
+        legs = eligible.select(
+            "line_id", "record_key", "event_timestamp", "passengers", "flights",
+            F.explode(chosen).alias("h"),
+        )
     leg = F.col("h.leg")
     return legs.select(
         "line_id",
@@ -130,6 +168,7 @@ def home_legs(eligible: DataFrame, codes: Sequence[str], params: ReportParams) -
         *[leg[c].alias(c) for c in LEG_FIELDS[2:]],
         leg["operating_airline"].alias("operating_airline"),
         "passengers",
+        "flights",
     )
 
 

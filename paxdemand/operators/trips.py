@@ -7,8 +7,6 @@ strict UTC form; a leg with another form ends a trip or is not a transfer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,16 +54,15 @@ def trip_end_destination(flights: Column, start_index: Column, max_gap_hours: fl
     return F.aggregate(rest, init, step)["dest"]
 
 
-def transfer_pairs(flights: Column, hub_codes: Sequence[str], carrier: str,
-                   max_gap_hours: float = 24.0) -> Column:
-    """Consecutive leg pairs (``inbound``, ``onward``) connecting at a hub.
+def transfer_pairs(flights: Column, carrier: str, max_gap_hours: float = 24.0) -> Column:
+    """Consecutive leg pairs (``inbound``, ``onward``) that connect.
 
-    The inbound leg's destination equals the onward leg's origin, that
-    airport is in ``hub_codes``, the onward airline is ``carrier`` and it
-    departs 0 to ``max_gap_hours`` after the inbound arrival.
+    The inbound leg's destination equals the onward leg's origin, the onward
+    airline is ``carrier`` and it departs 0 to ``max_gap_hours`` after the
+    inbound arrival.  Whether the connecting airport is a hub is decided by
+    the caller (a join with the hub airports).
     """
     n = F.size(flights)
-    hubs = F.array(*[F.lit(c) for c in hub_codes]) if hub_codes else F.array().cast("array<string>")
     pairs = F.arrays_zip(
         F.slice(flights, 1, F.greatest(n - 1, F.lit(0))).alias("inbound"),
         F.slice(flights, 2, F.greatest(n - 1, F.lit(0))).alias("onward"),
@@ -77,7 +74,6 @@ def transfer_pairs(flights: Column, hub_codes: Sequence[str], carrier: str,
         wait = epoch_micros(b["departure_date"]) - epoch_micros(a["arrival_date"])
         return F.coalesce(
             (a["destination"] == b["origin"])
-            & F.array_contains(hubs, b["origin"])
             & (b["airline"] == F.lit(carrier))
             & (wait >= 0)
             & (wait <= gap),

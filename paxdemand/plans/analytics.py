@@ -16,7 +16,7 @@ from paxdemand.functions.times import epoch_micros
 from paxdemand.operators.airports import bounded_broadcast
 from paxdemand.operators.ingest import LEG_FIELDS, PASSENGER_FIELDS
 from paxdemand.operators.lineage import cut_lineage
-from paxdemand.operators.legs import UNKNOWN_COUNTRY, ReportParams, distinct_leg_passengers, in_period, is_home_leg
+from paxdemand.operators.legs import UNKNOWN_COUNTRY, ReportParams, distinct_leg_passengers
 from paxdemand.operators.records import FLIGHT_FIELDS, passenger_latest_status
 from paxdemand.operators.report import order_report
 from paxdemand.operators.trips import transfer_pairs, trip_end_destination
@@ -211,19 +211,9 @@ def codeshare_legs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 def trip_destination_report(spark: SparkSession, data_dir: str, max_gap_hours: float = 24.0, **params) -> DataFrame:
     """Passengers by the final destination country of their connecting trip."""
     ctx = _ctx(spark, data_dir, **params)
-    p = ctx.params
-
-    def keep(leg):
-        ok = is_home_leg(leg, ctx.home_codes, p)
-        return ok & in_period(leg, p) if p.period_scope == "leg" else ok
-
-    indexed = F.transform("flights", lambda x, i: F.struct(i.alias("leg_index"), x.alias("leg")))
-    legs = ctx.eligible.select("flights", "passengers", F.explode(F.filter(indexed, lambda s: keep(s["leg"]))).alias("h"))
-    legs = legs.select(
-        F.col("h.leg.status").alias("status"),
-        F.col(f"h.leg.{p.airline_field}").alias("airline"),
-        *[F.col(f"h.leg.{c}").alias(c) for c in LEG_FIELDS[2:]],
-        trip_end_destination(F.col("flights"), F.col("h.leg_index"), max_gap_hours).alias("final_destination"),
+    legs = ctx.home_legs.select(
+        *LEG_FIELDS,
+        trip_end_destination(F.col("flights"), F.col("leg_index"), max_gap_hours).alias("final_destination"),
         "passengers",
     )
     pax = legs.select(*LEG_FIELDS, "final_destination", F.inline("passengers")).distinct()
@@ -236,9 +226,11 @@ def hub_transfer_passengers(spark: SparkSession, data_dir: str, max_gap_hours: f
     """Passengers connecting at home-country airports onto the carrier."""
     ctx = _ctx(spark, data_dir, **params)
     pairs = ctx.valid.select(
-        F.explode(transfer_pairs(F.col("flights"), ctx.home_codes, ctx.params.carrier, max_gap_hours)).alias("t"),
+        F.explode(transfer_pairs(F.col("flights"), ctx.params.carrier, max_gap_hours)).alias("t"),
         "passengers",
     )
+    hubs = bounded_broadcast(ctx.home_airports.select(F.col("iata").alias("_hub")))
+    pairs = pairs.join(hubs, F.col("t.onward.origin") == F.col("_hub"), "left_semi")
     flat = pairs.select(
         F.col("t.inbound.origin").alias("from_code"),
         *[F.col(f"t.onward.{c}").alias(c) for c in LEG_FIELDS],
@@ -296,8 +288,8 @@ def _latest(ctx: DemandContext) -> DataFrame:
 def cancellation_rate_by_route(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Share of passengers whose latest status is cancelled, per home route."""
     ctx = _ctx(spark, data_dir, **params)
-    home = F.array(*[F.lit(c) for c in ctx.home_codes]) if ctx.home_codes else F.array().cast("array<string>")
-    rows = _latest(ctx).where((F.col("airline") == F.lit(ctx.params.carrier)) & F.array_contains(home, F.col("origin")))
+    home = bounded_broadcast(ctx.home_airports.select(F.col("iata").alias("origin")))
+    rows = _latest(ctx).where(F.col("airline") == F.lit(ctx.params.carrier)).join(home, "origin", "left_semi")
     return rows.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.count_if(F.col("status") == F.lit("CANCELLED")).alias("n_cancelled"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdemand.functions.strict_json import enable_duplicate_keys
-from paxdemand.operators.airports import airport_lookup, bounded_broadcast, home_airport_codes
+from paxdemand.operators.airports import airport_lookup, bounded_broadcast, home_airport_codes, home_airports
 from paxdemand.operators.ingest import parse_event_lines, valid_events
 from paxdemand.operators.legs import (
     ReportParams,
@@ -48,7 +48,8 @@ class DemandContext:
         """A context over other feed lines that shares this one's airport
         lookup, broadcast side and home codes (computed at most once)."""
         other = DemandContext(self.spark, self.data_dir, self.params, events=events, airports=self._airports)
-        for name in ("airports", "lookup", "lookup_with_position", "lookup_broadcast", "home_codes"):
+        for name in ("airports", "lookup", "lookup_with_position", "lookup_broadcast", "home_codes",
+                     "home_airports"):
             if name not in self.__dict__:
                 getattr(self, name)
             other.__dict__[name] = self.__dict__[name]
@@ -83,16 +84,21 @@ class DemandContext:
         return bounded_broadcast(self.lookup)
 
     @cached_property
-    def home_codes(self) -> list[str]:
+    def home_codes(self) -> list[str] | None:
+        """Home airport codes as a literal list, or None beyond the bound."""
         return home_airport_codes(self.lookup, self.params.home_country)
 
+    @cached_property
+    def home_airports(self) -> DataFrame:
+        return home_airports(self.lookup, self.params.home_country)
+
     @cached_property
     def eligible(self) -> DataFrame:
-        return eligible_lines(self.valid, self.home_codes, self.params)
+        return eligible_lines(self.valid, self.home_codes, self.params, self.home_airports)
 
     @cached_property
     def home_legs(self) -> DataFrame:
-        return home_legs(self.eligible, self.home_codes, self.params)
+        return home_legs(self.eligible, self.home_codes, self.params, self.home_airports)
 
     def calendar(self, df: DataFrame) -> DataFrame:
         return add_calendar(df, self.lookup, self.params, broadcast_lookup=self.lookup_broadcast)
