@@ -188,6 +188,13 @@ def status_transitions(valid: DataFrame) -> DataFrame:
     A flight's status on a line is that of its first leg in sorted order.
     Consecutive lines (by event time text, then line id) whose statuses
     differ make one transition.
+
+    Skew: one record (a block booking) can hold a large share of the feed,
+    so a (record, flight) history is not ordered in one window partition.
+    It is cut into day buckets of event time (a prefix of the ordering key,
+    so bucket order is time order).  Transitions inside a bucket come from a
+    window per bucket; transitions across buckets from a second, small
+    window over each bucket's first and last status.  The sum is exact.
     """
     keyed = valid.where(F.col("record_key").isNotNull()).select(
         "record_key", "line_id", "event_timestamp", F.posexplode("flights").alias("pos", "leg")
@@ -196,14 +203,25 @@ def status_transitions(valid: DataFrame) -> DataFrame:
         "record_key", "line_id", "event_timestamp", "pos", "leg.status",
         *[F.col(f"leg.{c}").alias(c) for c in FLIGHT_FIELDS],
     )
-    # One hash partitioning by (record, flight) serves the per-line reduction
-    # and the ordered window, so the job shuffles once.
-    per_line = flat.repartition("record_key", *FLIGHT_FIELDS).groupBy(
-        "record_key", *FLIGHT_FIELDS, "line_id", "event_timestamp"
-    ).agg(F.min_by(F.col("status"), F.col("pos")).alias("status"))
-    w = Window.partitionBy("record_key", *FLIGHT_FIELDS).orderBy("event_timestamp", "line_id")
-    paired = per_line.select("status", F.lag("status").over(w).alias("prev"))
-    changed = paired.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("status")))
+    group = ["record_key", *FLIGHT_FIELDS]
+    per_line = flat.groupBy(*group, "line_id", "event_timestamp").agg(
+        F.min_by(F.col("status"), F.col("pos")).alias("status")
+    ).withColumn("bucket", F.substring("event_timestamp", 1, 10))
+    order = F.struct("event_timestamp", "line_id")
+
+    inside = per_line.select(
+        "status",
+        F.lag("status").over(Window.partitionBy(*group, "bucket").orderBy("event_timestamp", "line_id")).alias("prev"),
+    )
+    ends = per_line.groupBy(*group, "bucket").agg(
+        F.min_by("status", order).alias("first"), F.max_by("status", order).alias("last")
+    )
+    across = ends.select(
+        F.col("first").alias("status"),
+        F.lag("last").over(Window.partitionBy(*group).orderBy("bucket")).alias("prev"),
+    )
+    pairs = inside.unionByName(across)
+    changed = pairs.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("status")))
     return changed.groupBy(F.col("prev").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -143,3 +143,21 @@ def test_heavy_hitters_and_country_flows(spark, odd_dir):
         flows[key][0] += len(people)
         flows[key][1] += 1
     assert {tuple(r) for r in analytics.country_flow_matrix(spark, odd_dir).collect()} == {(*k, *v) for k, v in flows.items()}
+
+
+def test_transitions_across_day_buckets(spark):
+    """A history spanning days and a day holding several changes."""
+    from builders import event, feed_df, product
+    from paxdemand.functions.strict_json import enable_duplicate_keys
+    from paxdemand.operators.ingest import parse_event_lines, valid_events
+    from paxdemand.operators.records import status_transitions
+
+    statuses = [("2019-01-01T10:00:00Z", "CONFIRMED"), ("2019-01-01T11:00:00Z", "CANCELLED"),
+                ("2019-01-01T12:00:00Z", "CANCELLED"), ("2019-01-03T09:00:00Z", "CONFIRMED"),
+                ("2019-01-05T09:00:00Z", "WAITINGLIST"), ("2019-01-05T10:00:00Z", "CONFIRMED")]
+    lines = [event(ts=ts, products=[product("2019-05-01T10:00:00Z", status=st)]) for ts, st in statuses]
+    enable_duplicate_keys(spark)
+    got = {(r[0], r[1]): r[2] for r in status_transitions(valid_events(parse_event_lines(feed_df(spark, lines)))).collect()}
+    events = [{"line_id": i, "record_key": "ABC123", "value": v} for i, v in enumerate(lines, start=1)]
+    assert got == bf.status_transitions(events)
+    assert sum(got.values()) == 4
