@@ -59,11 +59,6 @@ def single_object(wrapped: Column) -> Column:
     return F.when(well_formed, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def parse_single_object(line: Column) -> Column:
-    """``single_object(parse_wrapped(line))`` as one expression (for single use)."""
-    return single_object(parse_wrapped(line))
-
-
 def field(v: Column, path: str) -> Column:
     """The VARIANT at ``path``; null when the path does not exist."""
     return F.try_variant_get(v, path, "variant")
@@ -75,11 +70,6 @@ def json_string(v: Column, path: str = "$") -> Column:
     return F.when(F.schema_of_variant(x) == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
 
 
-def is_json_number(v: Column, path: str = "$") -> Column:
-    """True when the value at ``path`` is a JSON number (not a string or bool)."""
-    return F.coalesce(F.schema_of_variant(field(v, path)).rlike(_NUMBER_TYPES), F.lit(False))
-
-
 def json_int_truncated(v: Column, path: str = "$") -> Column:
     """The JSON number at ``path`` truncated toward zero as INT, else null.
 
@@ -91,8 +81,3 @@ def json_int_truncated(v: Column, path: str = "$") -> Column:
         F.coalesce(F.schema_of_variant(x).rlike(_NUMBER_TYPES), F.lit(False)),
         F.try_variant_get(x, "$", "int"),
     )
-
-
-def json_array(v: Column, path: str) -> Column:
-    """ARRAY<VARIANT> at ``path`` when it is a JSON array, else null."""
-    return F.try_variant_get(v, path, "array<variant>")

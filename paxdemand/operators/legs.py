@@ -22,12 +22,12 @@ the passengers are deduplicated, instead of joining every raw leg.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxdemand.functions.calendar import REPORT_SEASONS, season, weekday_upper
+from paxdemand.functions.calendar import REPORT_SEASONS, season, weekday_capitalised, weekday_upper
 from paxdemand.functions.times import local_wall_clock
 from paxdemand.operators.airports import bounded_broadcast
 from paxdemand.operators.ingest import LEG_FIELDS, PASSENGER_FIELDS
@@ -57,9 +57,6 @@ class ReportParams:
     seasons: Sequence[str] = field(default=REPORT_SEASONS)
     weekday_style: str = "upper"
 
-    def with_(self, **changes) -> "ReportParams":
-        return replace(self, **changes)
-
     @property
     def lower_bound(self) -> str:
         return self.start if "T" in self.start else f"{self.start}T00:00:00Z"
@@ -189,7 +186,8 @@ def add_calendar(df: DataFrame, lookup: DataFrame, params: ReportParams,
         .join(dest, F.col("destination") == F.col("_d_iata"), "left")
     )
     local = local_wall_clock(F.col("departure_date"), F.col("_o_tz"))
-    wd = weekday_upper(F.col("local_departure")) if params.weekday_style == "upper" else F.date_format("local_departure", "EEEE")
+    local_col = F.col("local_departure")
+    wd = weekday_upper(local_col) if params.weekday_style == "upper" else weekday_capitalised(local_col)
     return (
         joined.withColumn("local_departure", local)
         .withColumn("weekday", wd)

@@ -9,7 +9,6 @@ session; only a local session without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +35,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def state_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder under the checkpoint root for a job's tables and progress."""
-    return os.path.join(checkpoint_root(spark), *parts)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return the cut frame."""
     checkpoint_root(df.sparkSession)
