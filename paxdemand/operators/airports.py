@@ -84,10 +84,10 @@ def home_airport_codes(lookup: DataFrame, home_country: str,
 
     A country holds a bounded number of airports, so the list normally
     becomes a literal and per-leg membership tests run inside array lambdas
-    without a join.  Beyond the bound, callers take the join path.  One job
-    reads at most ``limit + 1`` codes.
+    without a join.  Beyond the bound, callers take the join path.  The
+    count comes first, so nothing unbounded reaches the driver.
     """
-    rows = home_airports(lookup, home_country).limit(limit + 1).collect()
-    if len(rows) > limit:
+    codes = home_airports(lookup, home_country)
+    if codes.count() > limit:
         return None
-    return sorted(r["iata"] for r in rows)
+    return sorted(r["iata"] for r in codes.collect())
