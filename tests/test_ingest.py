@@ -181,3 +181,32 @@ def test_parse_runs_once_per_line(spark, capsys):
     parsed.where("is_valid").explain(mode="simple")
     plan = capsys.readouterr().out
     assert plan.count("parseJson") == 1
+
+
+def test_json_lines_files_give_the_same_bookings(spark, odd_dir):
+    """The feed written as landing files of JSON lines ingests to the same rows."""
+    import os
+    import tempfile
+
+    from paxdemand.sources.tables import read_event_json_lines
+
+    events = [e for e in load_events(odd_dir) if "\n" not in e["value"] and "\r" not in e["value"]]
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for i in range(3):
+        with open(os.path.join(folder, f"events-{i:02d}.json"), "w", encoding="utf-8") as fh:
+            for e in events[i::3]:
+                fh.write(e["value"] + "\n")
+    enable_duplicate_keys(spark)
+    lines = read_event_json_lines(spark, folder)
+    assert lines.count() == len(events)
+    parsed = ingest.parse_event_lines(lines)
+    got = sorted((r["event_timestamp"], len(r["passengers"]), len(r["flights"]))
+                 for r in ingest.valid_events(parsed).collect())
+    expected = []
+    for e in events:
+        p = bf.parse_line(e["value"])
+        if p is not None:
+            expected.append((p[0], len(p[1]), len(p[2])))
+    assert got == sorted(expected)
+    files = {r["file_name"] for r in lines.select("file_name").distinct().collect()}
+    assert len(files) == 3
