@@ -51,11 +51,16 @@ def epoch_micros(text: Column) -> Column:
 def utc_instant_literal(text: str) -> Column:
     """A TIMESTAMP literal for a time given as text; text without a zone is UTC.
 
-    Accepts ``2020-01-01``, ``2020-01-01 00:00:00``, ``2020-01-01T00:00:00Z``
-    or an ISO time with an offset.  The result does not depend on the
+    Accepts ``2020-01-01``, ``2020-01-01 00:00:00``, ``2020-01-01 00:00:00 UTC``,
+    ``2020-01-01T00:00:00Z`` or an ISO time with an offset.  The result does not depend on the
     session time zone.
     """
-    dt = datetime.fromisoformat(text.strip().replace("Z", "+00:00"))
+    cleaned = text.strip()
+    for suffix in (" UTC", "UTC"):
+        if cleaned.endswith(suffix):
+            cleaned = cleaned[: -len(suffix)].strip() + "+00:00"
+            break
+    dt = datetime.fromisoformat(cleaned.replace("Z", "+00:00"))
     if dt.tzinfo is None:
         dt = dt.replace(tzinfo=timezone.utc)
     micros = int(dt.timestamp()) * 1_000_000 + dt.microsecond
