@@ -86,19 +86,30 @@ def start_record_state(spark: SparkSession, lines: DataFrame, state_root: str, c
 
 # ------------------------------------------------------------------ report state
 
+def _new_passenger_records(store: LegMetricsStore, lines: DataFrame) -> DataFrame:
+    """Stream of (leg group, passenger) records never seen before.
+
+    ``dropDuplicates`` keeps the seen records in the query's state store, so
+    each micro-batch looks up only its own keys instead of re-reading all
+    history; the state is restored from the checkpoint on restart.
+    """
+    return store.passenger_rows(lines).dropDuplicates()
+
+
 def start_destination_report(spark: SparkSession, lines: DataFrame, airports: DataFrame, root: str,
                              checkpoint: str, params: ReportParams | None = None,
                              trigger_once: bool = True) -> StreamingQuery:
-    """Keep the destination report current: merge each batch into the leg
-    metrics store and publish the report to ``<root>/report/latest``."""
+    """Keep the destination report current: merge each batch's new passenger
+    records into the leg metrics and publish the report to
+    ``<root>/report/latest``."""
     store = LegMetricsStore(spark, os.path.join(root, "state"), airports, params)
     report_root = os.path.join(root, "report")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id)
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        store.merge_new_passengers(fresh, batch_id)
         publish(store.report(batch_id), report_root)
 
-    return _start(lines, handle, checkpoint, trigger_once)
+    return _start(_new_passenger_records(store, lines), handle, checkpoint, trigger_once)
 
 
 def start_top_destination(spark: SparkSession, lines: DataFrame, airports: DataFrame, root: str,
@@ -108,11 +119,11 @@ def start_top_destination(spark: SparkSession, lines: DataFrame, airports: DataF
     store = LegMetricsStore(spark, os.path.join(root, "state"), airports, params)
     top_root = os.path.join(root, "daily_top")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id)
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        store.merge_new_passengers(fresh, batch_id)
         publish(top_country_per_date(store.leg_metrics(batch_id)), top_root)
 
-    return _start(lines, handle, checkpoint, trigger_once)
+    return _start(_new_passenger_records(store, lines), handle, checkpoint, trigger_once)
 
 
 # ------------------------------------------------------------------ monitoring
