@@ -69,25 +69,11 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if n <= limit else df
 
 
-# Largest set of home airport codes embedded as a literal in plans.
+# Largest set of home airport codes embedded as a literal in plans; beyond
+# it, home legs are matched by a join with ``home_airports``.
 HOME_LITERAL_LIMIT = 10_000
 
 
 def home_airports(lookup: DataFrame, home_country: str) -> DataFrame:
     """Lookup codes whose country is exactly ``home_country`` (column ``iata``)."""
     return lookup.where(F.col("country") == F.lit(home_country)).select("iata")
-
-
-def home_airport_codes(lookup: DataFrame, home_country: str,
-                       limit: int = HOME_LITERAL_LIMIT) -> list[str] | None:
-    """The home codes as a sorted list, or None when there are more than ``limit``.
-
-    A country holds a bounded number of airports, so the list normally
-    becomes a literal and per-leg membership tests run inside array lambdas
-    without a join.  Beyond the bound, callers take the join path.  The
-    count comes first, so nothing unbounded reaches the driver.
-    """
-    codes = home_airports(lookup, home_country)
-    if codes.count() > limit:
-        return None
-    return sorted(r["iata"] for r in codes.collect())

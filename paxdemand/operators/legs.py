@@ -179,24 +179,24 @@ def add_calendar(df: DataFrame, lookup: DataFrame, params: ReportParams,
     ``Unknown`` when the code is absent, null when its country is null.
     """
     lk = broadcast_lookup if broadcast_lookup is not None else bounded_broadcast(lookup.select("iata", "country", "tz"))
-    origin_tz = lk.select(F.col("iata").alias("_o_iata"), F.col("tz").alias("_o_tz"))
-    dest = lk.select(F.col("iata").alias("_d_iata"), F.col("country").alias("_d_country"))
+    # Both joins read the same relation, so Spark builds one broadcast and
+    # reuses it for the origin and the destination side.
+    o, d = lk.alias("_o"), lk.alias("_d")
     joined = (
-        df.join(origin_tz, F.col("origin") == F.col("_o_iata"), "left")
-        .join(dest, F.col("destination") == F.col("_d_iata"), "left")
+        df.alias("_l")
+        .join(o, F.col("_l.origin") == F.col("_o.iata"), "left")
+        .join(d, F.col("_l.destination") == F.col("_d.iata"), "left")
     )
-    local = local_wall_clock(F.col("departure_date"), F.col("_o_tz"))
-    local_col = F.col("local_departure")
-    wd = weekday_upper(local_col) if params.weekday_style == "upper" else weekday_capitalised(local_col)
-    return (
-        joined.withColumn("local_departure", local)
-        .withColumn("weekday", wd)
-        .withColumn("season", season(F.col("local_departure"), params.seasons))
-        .withColumn(
-            "country",
-            F.when(F.col("_d_iata").isNull(), F.lit(UNKNOWN_COUNTRY)).otherwise(F.col("_d_country")),
-        )
-        .drop("_o_iata", "_o_tz", "_d_iata", "_d_country")
+    local = local_wall_clock(F.col("_l.departure_date"), F.col("_o.tz")).alias("local_departure")
+    wd = weekday_upper(local) if params.weekday_style == "upper" else weekday_capitalised(local)
+    country = F.when(F.col("_d.iata").isNull(), F.lit(UNKNOWN_COUNTRY)).otherwise(F.col("_d.country"))
+    keep = [F.col(f"_l.`{c}`") for c in df.columns if c not in ("local_departure", "weekday", "season", "country")]
+    return joined.select(
+        *keep,
+        local,
+        wd.alias("weekday"),
+        season(local, params.seasons).alias("season"),
+        country.alias("country"),
     )
 
 

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdemand.functions.strict_json import enable_duplicate_keys
-from paxdemand.operators.airports import airport_lookup, bounded_broadcast, home_airport_codes, home_airports
+from paxdemand.operators.airports import (
+    BROADCAST_ROW_LIMIT,
+    HOME_LITERAL_LIMIT,
+    airport_lookup,
+    home_airports,
+)
 from paxdemand.operators.ingest import parse_event_lines, valid_events
 from paxdemand.operators.legs import (
     ReportParams,
@@ -48,8 +53,8 @@ class DemandContext:
         """A context over other feed lines that shares this one's airport
         lookup, broadcast side and home codes (computed at most once)."""
         other = DemandContext(self.spark, self.data_dir, self.params, events=events, airports=self._airports)
-        for name in ("airports", "lookup", "lookup_with_position", "lookup_broadcast", "home_codes",
-                     "home_airports"):
+        for name in ("airports", "lookup", "lookup_with_position", "lookup_counts", "lookup_broadcast",
+                     "home_codes", "home_airports"):
             if name not in self.__dict__:
                 getattr(self, name)
             other.__dict__[name] = self.__dict__[name]
@@ -79,14 +84,27 @@ class DemandContext:
     def lookup_with_position(self) -> DataFrame:
         return airport_lookup(self.airports, with_position=True)
 
+    @cached_property
+    def lookup_counts(self) -> tuple[int, int]:
+        """(codes in the lookup, codes in the home country), in one job."""
+        row = self.lookup.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("country") == F.lit(self.params.home_country)).alias("n_home"),
+        ).first()
+        return int(row["n"]), int(row["n_home"])
+
     @cached_property
     def lookup_broadcast(self) -> DataFrame:
-        return bounded_broadcast(self.lookup)
+        """The lookup, hinted for broadcast when its counted size is within the bound."""
+        lk = self.lookup.select("iata", "country", "tz")
+        return F.broadcast(lk) if self.lookup_counts[0] <= BROADCAST_ROW_LIMIT else lk
 
     @cached_property
     def home_codes(self) -> list[str] | None:
         """Home airport codes as a literal list, or None beyond the bound."""
-        return home_airport_codes(self.lookup, self.params.home_country)
+        if self.lookup_counts[1] > HOME_LITERAL_LIMIT:
+            return None
+        return sorted(r["iata"] for r in self.home_airports.collect())
 
     @cached_property
     def home_airports(self) -> DataFrame:
