@@ -11,7 +11,7 @@ every task before the shuffle rather than landing whole on one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxdemand.functions.times import utc_instant
@@ -125,18 +125,36 @@ def unknown_airport_codes(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     return counts.join(known, "code", "left_anti")
 
 
+def _same_flight(a: Column, b: Column) -> Column:
+    cond = F.lit(True)
+    for c in FLIGHT_FIELDS:
+        cond = cond & a[c].eqNullSafe(b[c])
+    return cond
+
+
 def flight_passenger_rows(valid: DataFrame) -> DataFrame:
-    """One row per (line, leg, passenger): the line's legs paired with its
-    passengers, with the ordering keys of each."""
-    legs = valid.select(
-        "line_id", "event_timestamp", "passengers", F.posexplode("flights").alias("leg_pos", "leg")
-    )
-    rows = legs.select(
-        "line_id", "event_timestamp", "leg_pos", "leg",
-        F.posexplode("passengers").alias("pax_pos", "p"),
-    )
+    """One row per (line, flight, uci) pair the line carries.
+
+    Deduplicated inside each line with array lambdas (no shuffle): a flight
+    listed twice keeps its later leg in sorted order, a uci listed twice its
+    first listing.  Each row carries the line's ordering key.
+    """
+    flights = F.col("flights")
+    n_legs = F.size(flights)
+    last_legs = F.filter(
+        flights,
+        lambda x, i: ~F.exists(F.slice(flights, i + 2, F.greatest(n_legs - i - 1, F.lit(0))),
+                               lambda y: _same_flight(x, y)),
+    )
+    pax = F.col("passengers")
+    first_pax = F.filter(
+        pax,
+        lambda p, i: ~F.exists(F.slice(pax, 1, i), lambda q: q["uci"].eqNullSafe(p["uci"])),
+    )
+    legs = valid.select("line_id", "event_timestamp", first_pax.alias("pax"), F.explode(last_legs).alias("leg"))
+    rows = legs.select("line_id", "event_timestamp", "leg", F.explode("pax").alias("p"))
     return rows.select(
-        "line_id", "event_timestamp", "leg_pos", "pax_pos",
+        "line_id", "event_timestamp",
         *[F.col(f"leg.{c}").alias(c) for c in FLIGHT_FIELDS],
         F.col("leg.status").alias("status"),
         F.col("p.uci").alias("uci"),
@@ -153,10 +171,10 @@ def passenger_latest_status(valid: DataFrame, airline_field: str = "airline") ->
     later leg of a repeated flight wins, and the passenger's first listing
     gives category, age and weight.  ``n_lines`` counts lines with the pair.
 
-    Two aggregations: first per (flight, uci, line) so that a line listing a
-    flight or passenger twice counts once, then per (flight, uci).  Rows are
-    hash-partitioned once by (flight, uci), which satisfies both, so the
-    pair costs a single shuffle; the uci in the key spreads a hot flight.
+    Pairs are made unique per line before any shuffle, so the whole
+    reduction is one aggregation of ``max_by`` and ``count``: both combine
+    map-side, and a pair re-sent by thousands of events of a hot record is
+    reduced in every task before it is shuffled.
     """
     src = valid
     if airline_field != "airline":
@@ -165,11 +183,10 @@ def passenger_latest_status(valid: DataFrame, airline_field: str = "airline") ->
             F.transform("flights", lambda x: x.withField("airline", x[airline_field])),
         )
     rows = flight_passenger_rows(src)
-    order = F.struct("event_timestamp", "line_id", "leg_pos", (-F.col("pax_pos")).alias("neg_pax_pos"))
+    order = F.struct("event_timestamp", "line_id")
     value = F.struct("status", "category", "age", "weight")
-    per_line = rows.repartition(*FLIGHT_FIELDS, "uci").groupBy(*FLIGHT_FIELDS, "uci", "line_id").agg(F.max_by(F.struct(value.alias("v"), order.alias("k")), order).alias("b"))
-    latest = per_line.groupBy(*FLIGHT_FIELDS, "uci").agg(
-        F.max_by(F.col("b.v"), F.col("b.k")).alias("v"),
+    latest = rows.groupBy(*FLIGHT_FIELDS, "uci").agg(
+        F.max_by(value, order).alias("v"),
         F.count(F.lit(1)).alias("n_lines"),
     )
     return latest.select(

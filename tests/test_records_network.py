@@ -161,3 +161,29 @@ def test_transitions_across_day_buckets(spark):
     events = [{"line_id": i, "record_key": "ABC123", "value": v} for i, v in enumerate(lines, start=1)]
     assert got == bf.status_transitions(events)
     assert sum(got.values()) == 4
+
+
+def test_latest_status_with_repeats_inside_a_line(spark):
+    """A line listing one flight twice and one passenger twice."""
+    from builders import event, feed_df, passenger, product
+    from paxdemand.functions.strict_json import enable_duplicate_keys
+    from paxdemand.operators.ingest import parse_event_lines, valid_events
+    from paxdemand.operators.records import passenger_latest_status
+
+    twice = event(
+        ts="2019-01-02T00:00:00Z",
+        passengers=[passenger("P1", weight=50), passenger("P2"), passenger("P1", weight=99)],
+        products=[product("2019-05-01T10:00:00Z", status="CONFIRMED"),
+                  product("2019-05-01T10:00:00Z", status="CANCELLED"),
+                  product("2019-06-01T10:00:00Z", dest="CCC")],
+    )
+    older = event(ts="2019-01-01T00:00:00Z", passengers=[passenger("P1", weight=10)],
+                  products=[product("2019-05-01T10:00:00Z", status="WAITINGLIST")])
+    lines = [twice, older]
+    enable_duplicate_keys(spark)
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in
+           passenger_latest_status(valid_events(parse_event_lines(feed_df(spark, lines)))).collect()}
+    events = [{"line_id": i, "record_key": "ABC123", "value": v} for i, v in enumerate(lines, start=1)]
+    assert got == bf.latest_status(events)
+    key = ("KL", "AAA", "BBB", "2019-05-01T10:00:00Z", "2019-05-01T10:00:00Z", "P1")
+    assert got[key] == ("CANCELLED", "ADT", None, 50, 2)
