@@ -66,7 +66,7 @@ def field(v: Column, path: str) -> Column:
 
 def json_string(v: Column, path: str = "$") -> Column:
     """The string at ``path`` when it is a JSON string, else null."""
-    x = field(v, path)
+    x = v if path == "$" else field(v, path)
     return F.when(F.schema_of_variant(x) == F.lit("STRING"), F.try_variant_get(x, "$", "string"))
 
 
@@ -76,7 +76,7 @@ def json_int_truncated(v: Column, path: str = "$") -> Column:
     Strings such as ``"18"``, booleans, nulls and missing values give null,
     and so do numbers outside the INT range.
     """
-    x = field(v, path)
+    x = v if path == "$" else field(v, path)
     return F.when(
         F.coalesce(F.schema_of_variant(x).rlike(_NUMBER_TYPES), F.lit(False)),
         F.try_variant_get(x, "$", "int"),

@@ -55,16 +55,16 @@ def _passenger(p: Column) -> Column:
 
 
 def _leg(product: Column, position: Column) -> Column:
+    # Departure first and listed position second: sorting the structs orders
+    # legs by departure text with ties in listed order.
     flight = product["flight"]
-    departure = json_string(flight["departureDate"])
     return F.struct(
-        departure.alias("sort_key"),
+        json_string(flight["departureDate"]).alias("departure_date"),
         position.alias("position"),
         json_string(product["bookingStatus"]).alias("status"),
         json_string(flight["marketingAirline"]).alias("airline"),
         json_string(flight["originAirport"]).alias("origin"),
         json_string(flight["destinationAirport"]).alias("destination"),
-        departure.alias("departure_date"),
         json_string(flight["arrivalDate"]).alias("arrival_date"),
         json_string(flight["operatingAirline"]).alias("operating_airline"),
     )
