@@ -4,9 +4,10 @@ A booking record (``record_key``, the six-character locator) is re-sent on
 every change, so the feed holds many events per record, out of order and
 with replays.  These operators reduce that history.
 
-All reductions are aggregations with a partial (map-side) step, so a hot
-record (a block booking can hold a tenth of the feed) is pre-reduced in
-every task before the shuffle rather than landing whole on one reducer.
+A hot record (a block booking can hold a tenth of the feed) must not land
+whole on one reducer: state, history, latest status and replay counts are
+aggregations with a partial (map-side) step, and the ordered status history
+is split into day buckets before any window orders it.
 """
 
 from __future__ import annotations
