@@ -67,9 +67,15 @@ class ReportParams:
 
 
 def is_home_leg(leg: Column, codes: Sequence[str], params: ReportParams) -> Column:
-    home_set = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")
+    """The leg's airline is the carrier and its origin is a home airport.
+
+    ``isin`` over the literal codes becomes a hash-set lookup (``InSet``)
+    once the set is larger than a handful of codes.
+    """
+    if not codes:
+        return F.lit(False)
     return F.coalesce(
-        (leg[params.airline_field] == F.lit(params.carrier)) & F.array_contains(home_set, leg["origin"]),
+        (leg[params.airline_field] == F.lit(params.carrier)) & leg["origin"].isin(list(codes)),
         F.lit(False),
     )
 
