@@ -161,12 +161,15 @@ def passenger_type_mix(spark: SparkSession, data_dir: str, **params) -> DataFram
 def approx_distinct_passengers(spark: SparkSession, data_dir: str, rsd: float = 0.01, **params) -> DataFrame:
     """HyperLogLog++ estimate of distinct uci per destination country.
 
-    Each task keeps a fixed-size sketch per country, so memory does not grow
-    with the number of passengers; ``rsd`` 0.01 keeps the error well inside
-    a few percent.
+    The sketch ignores repeats by itself, so the raw (leg, passenger) rows of
+    the home legs feed it directly: the only shuffle carries one fixed-size
+    partial sketch per country and task, however many passengers and replays
+    there are.  ``rsd`` 0.01 keeps the error well inside a few percent.
     """
-    pax = _timed_passengers(_ctx(spark, data_dir, **params))
-    return pax.groupBy("country").agg(F.approx_count_distinct("uci", rsd=rsd).alias("n_distinct_uci"))
+    ctx = _ctx(spark, data_dir, **params)
+    rows = ctx.calendar(ctx.home_legs.select(*LEG_FIELDS, F.inline("passengers")))
+    timed = rows.where(F.col("local_departure").isNotNull())
+    return timed.groupBy("country").agg(F.approx_count_distinct("uci", rsd=rsd).alias("n_distinct_uci"))
 
 
 def _lead_days(ctx: DemandContext) -> DataFrame:
