@@ -2,8 +2,9 @@
 
 Every job reads feed lines as a stream (``source.read_feed_stream``), keeps
 its progress in a checkpoint folder and writes through ``foreachBatch`` into
-batch folders or versioned tables (see ``tables``), so a query stopped at
-any point and restarted from its checkpoint neither loses nor repeats lines.
+write-once batch folders or versions keyed by the batch id (see
+``tables``), so a query stopped at any point and restarted from its
+checkpoint neither loses nor repeats lines, and never overwrites output.
 
 ``trigger_once=True`` processes what has landed and stops (Spark's
 ``availableNow`` trigger); otherwise the query keeps running and the caller
@@ -29,7 +30,7 @@ from paxdemand.operators.records import current_state, record_snapshots, STATE_C
 from paxdemand.plans.analytics import top_country_per_date
 from paxdemand.streaming import replay_state
 from paxdemand.streaming.incremental import LegMetricsStore
-from paxdemand.streaming.tables import publish, read_version, upsert_version, write_batch, write_version
+from paxdemand.streaming.tables import read_version, upsert_version, write_batch, write_version
 
 
 
@@ -79,7 +80,7 @@ def start_record_state(spark: SparkSession, lines: DataFrame, state_root: str, c
     """Upsert each batch into the per-record current state, newest event winning."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish(apply_record_batch(spark, batch, state_root, batch_id), state_root)
+        apply_record_batch(spark, batch, state_root, batch_id)
 
     return _start(lines, handle, checkpoint, trigger_once)
 
@@ -100,14 +101,14 @@ def start_destination_report(spark: SparkSession, lines: DataFrame, airports: Da
                              checkpoint: str, params: ReportParams | None = None,
                              trigger_once: bool = True) -> StreamingQuery:
     """Keep the destination report current: merge each batch's new passenger
-    records into the leg metrics and publish the report to
-    ``<root>/report/latest``."""
+    records into the leg metrics and publish the report as version
+    ``<root>/report/version=<batch id>``."""
     store = LegMetricsStore(spark, os.path.join(root, "state"), airports, params)
     report_root = os.path.join(root, "report")
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         store.merge_new_passengers(fresh, batch_id)
-        publish(store.report(batch_id), report_root)
+        write_version(store.report(batch_id), report_root, batch_id)
 
     return _start(_new_passenger_records(store, lines), handle, checkpoint, trigger_once)
 
@@ -115,13 +116,14 @@ def start_destination_report(spark: SparkSession, lines: DataFrame, airports: Da
 def start_top_destination(spark: SparkSession, lines: DataFrame, airports: DataFrame, root: str,
                           checkpoint: str, params: ReportParams | None = None,
                           trigger_once: bool = True) -> StreamingQuery:
-    """Keep the daily top destination current, published to ``<root>/daily_top/latest``."""
+    """Keep the daily top destination current, published as versions under
+    ``<root>/daily_top``."""
     store = LegMetricsStore(spark, os.path.join(root, "state"), airports, params)
     top_root = os.path.join(root, "daily_top")
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         store.merge_new_passengers(fresh, batch_id)
-        publish(top_country_per_date(store.leg_metrics(batch_id)), top_root)
+        write_version(top_country_per_date(store.leg_metrics(batch_id)), top_root, batch_id)
 
     return _start(_new_passenger_records(store, lines), handle, checkpoint, trigger_once)
 
@@ -150,7 +152,7 @@ def start_ingest_monitor(spark: SparkSession, lines: DataFrame, root: str, check
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish(upsert_version(spark, batch, root, batch_id, ["window_start"]), os.path.join(root, "current"))
+        upsert_version(spark, batch, root, batch_id, ["window_start"])
 
     return _start(counts, handle, checkpoint, trigger_once, output_mode="update")
 
@@ -182,7 +184,7 @@ def start_event_time_windows(spark: SparkSession, lines: DataFrame, root: str, c
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish(upsert_version(spark, batch, root, batch_id, ["window_start"]), os.path.join(root, "current"))
+        upsert_version(spark, batch, root, batch_id, ["window_start"])
 
     return _start(counts, handle, checkpoint, trigger_once, output_mode="update")
 
