@@ -13,10 +13,13 @@ Terms:
   group and made distinct on (uci, category, age, weight).
 
 Plan shape: eligibility and home-leg selection run inside per-line array
-lambdas against a literal set of home airport codes, so nothing before the
-first aggregation shuffles.  Time-zone and country enrichment depend only on
-the leg group, so they join the (small) aggregated groups to the lookup after
-the passengers are deduplicated, instead of joining every raw leg.
+lambdas against a literal set of home airport codes (a hash-set lookup), so
+nothing before the first aggregation shuffles.  When a home country has more
+airports than the literal bound, the same selection is a join of exploded
+legs with the home airports instead.  Time-zone and country enrichment
+depend only on the leg group, so they join the (small) aggregated groups to
+the lookup after the passengers are deduplicated, instead of joining every
+raw leg.
 """
 
 from __future__ import annotations
