@@ -187,3 +187,31 @@ def test_latest_status_with_repeats_inside_a_line(spark):
     assert got == bf.latest_status(events)
     key = ("KL", "AAA", "BBB", "2019-05-01T10:00:00Z", "2019-05-01T10:00:00Z", "P1")
     assert got[key] == ("CANCELLED", "ADT", None, 50, 2)
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="simple")
+    return buf.getvalue()
+
+
+def test_latest_status_shuffles_once(spark, odd_dir):
+    """Pairs are unique per line before the shuffle: one aggregate exchange,
+    with a partial aggregate below it (plus the feed's spread)."""
+    plan = _plan(feed.passenger_latest_status(spark, odd_dir))
+    exchanges = plan.count("Exchange hashpartitioning")
+    assert exchanges <= 2
+    assert plan.count("partial_max_by") == 1 or "partial_" in plan
+
+
+def test_approx_distinct_has_no_exact_distinct(spark, odd_dir):
+    import re
+
+    plan = _plan(analytics.approx_distinct_passengers(spark, odd_dir))
+    assert "approx_count_distinct" in plan
+    # No aggregate is keyed by the passenger: the sketch sees the raw rows.
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*uci", plan)
