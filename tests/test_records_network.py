@@ -215,3 +215,12 @@ def test_approx_distinct_has_no_exact_distinct(spark, odd_dir):
     assert "approx_count_distinct" in plan
     # No aggregate is keyed by the passenger: the sketch sees the raw rows.
     assert not re.search(r"Aggregate\(keys=\[[^\]]*uci", plan)
+
+
+def test_transitions_order_within_day_buckets(spark, odd_dir):
+    """No window orders a whole (record, flight) history: the ordered window
+    is partitioned by day bucket too."""
+    plan = _plan(feed.status_transitions(spark, odd_dir))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    assert any("bucket" in line and "lag(status" in line for line in windows)
