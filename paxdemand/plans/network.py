@@ -1,4 +1,8 @@
-"""Route-network analyses over the legs of all valid bookings."""
+"""Route-network analyses over the legs of all valid bookings.
+
+These are iterative: calling a job runs its rounds (each cut by a reliable
+checkpoint) and returns a DataFrame over the final, checkpointed state.
+"""
 
 from __future__ import annotations
 
