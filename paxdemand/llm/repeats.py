@@ -1,5 +1,206 @@
-"""Remove passages that repeat an earlier one."""
+"""Remove passages that repeat an earlier one, to the byte, across all documents.
 
+Strings of ``LENGTH`` bytes are sorted into buckets by refinement, as suffix
+arrays are: a bucket of equal q-grams is refined by the buckets that lie q
+further on, which gives buckets of strings twice as long, and those again. A
+bucket's identifier is a hash of the two it was made from, so tasks agree on it
+without a global sort.
 
-def repeated_passages(spark, data_dir):
-    raise NotImplementedError
+Not every suffix goes to a shuffle. Among the q-grams of each string, the one
+with the smallest identifier is its anchor; equal strings have the same anchor in
+the same place. Neighbouring strings mostly share it, and stand together as one
+run. Runs are compared as a whole, and string by string only where different runs
+have an equal anchor, at the edges of repeated passages.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from paxdemand.llm.shared import staged
+from paxdemand.llm.words import ragged
+
+LENGTH, GRAM = 100, 32
+#: Identifiers of single bytes.
+_BYTES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
+#: Bytes looked at together; a run and all that decides it fit into the margin.
+_SLICE, _MARGIN = 1 << 17, 256
+
+
+def refine(bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Identifiers of the buckets that two neighbouring ones make."""
+    made = bucket * np.uint64(0x9E3779B97F4A7C15)
+    made += later
+    made ^= made >> np.uint64(29)
+    made *= np.uint64(0xC2B2AE3D27D4EB4F)
+    made ^= made >> np.uint64(32)
+    return made
+
+
+def buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the q-gram and of the ``LENGTH`` bytes that start at each position."""
+    gram = _BYTES[data]
+    for width in (1, 2, 4, 8, 16):
+        gram = refine(gram[:-width], gram[width:])
+    double = refine(gram[:-GRAM], gram[GRAM:])
+    overlap = LENGTH - 2 * GRAM
+    return gram, refine(double[:-overlap], double[overlap:])
+
+
+def anchored_runs(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring strings with one anchor: first start, further starts, anchor's bucket, run's bucket.
+
+    ``inside`` tells for each position whether a string starts there that stays
+    within its document.
+    """
+    found = []
+    for at in range(0, len(data), _SLICE):
+        low, high = max(0, at - _MARGIN), at + _SLICE + _MARGIN
+        part = data[low:high]
+        if len(part) < LENGTH:
+            continue
+        gram, full = buckets(part)
+        bits = np.uint64(20)
+        least = (gram >> bits << bits) | np.arange(len(gram), dtype=np.uint64)  # of equal ones the first
+        for width in (1, 2, 4, 8, 16, 32):
+            least = np.minimum(least[:-width], least[width:])
+        rest = LENGTH - GRAM + 1 - 64
+        least = np.minimum(least[:-rest], least[rest:])
+        anchor = np.where(inside[low : low + len(least)], (least & np.uint64((1 << 20) - 1)).astype(np.int64), -1)
+        cuts = np.flatnonzero(np.diff(anchor)) + 1
+        first, last = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(anchor)])) - 1
+        own = (anchor[first] >= 0) & (first + low >= at) & (first + low < at + _SLICE)
+        first, last = first[own], last[own]
+        run = refine(refine(full[first], full[last]), (last - first).astype(np.uint64))
+        found.append((first + low, last - first, gram[anchor[first]].view(np.int64), run.view(np.int64)))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, and the start and size of each."""
+    bodies = [(t or "").encode() for t in texts.to_pylist()]
+    sizes = np.fromiter(map(len, bodies), np.int64, len(bodies))
+    return np.frombuffer(b"".join(bodies), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, starts, sizes = _joined(batch.column(1))
+        edges = np.zeros(len(data) + 1, np.int8)
+        fits = sizes >= LENGTH
+        edges[starts[fits]] += 1
+        edges[(starts + sizes)[fits] - LENGTH + 1] -= 1
+        first, more, anchor, run = anchored_runs(data, np.cumsum(edges, dtype=np.int8) > 0)
+        doc = np.searchsorted(starts + sizes, first, side="right")
+        again = pd.DataFrame({"doc": doc, "run": run}).duplicated().to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(doc)), pa.array((first - starts[doc]) << 7 | more), pa.array(anchor), pa.array(run), pa.array(again)],
+            ["doc_id", "place", "anchor", "run", "again"],
+        )
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings of the given runs, one by one."""
+    for batch in batches:
+        data, starts, _ = _joined(batch.column(1))
+        places = batch.column(2).flatten().to_numpy()
+        doc = np.repeat(np.arange(len(batch)), batch.column(2).value_lengths().to_numpy())
+        first, count = places >> 7, (places & 127) + 1
+        if not len(doc):
+            continue
+        pieces = data[ragged(starts[doc] + first, count + LENGTH - 1)]
+        offsets = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
+        full = buckets(pieces)[1][ragged(offsets, count)].view(np.int64)
+        owner, at = np.repeat(doc, count), ragged(first, count)
+        order = np.argsort(at, kind="stable")
+        full, owner, at = full[order], owner[order], at[order]
+        again = pd.DataFrame({"doc": owner, "string": full}).duplicated().to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(owner)), pa.array(at << 7), pa.array(full), pa.array(again)], ["doc_id", "place", "string", "again"]
+        )
+
+
+def _covered(size: int, places: np.ndarray) -> np.ndarray:
+    """Which bytes of a document the repeated strings cover."""
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, places >> 7, 1)
+    np.add.at(edges, (places >> 7) + (places & 127) + LENGTH, -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept, removed, spans = [], [], []
+        for text, places in zip(batch.column(1).to_pylist(), batch.column(2)):
+            body = (text or "").encode()
+            gone = _covered(len(body), places.values.to_numpy()) if places.is_valid else np.zeros(len(body), bool)
+            removed.append(int(gone.sum()))
+            spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
+            kept.append(np.frombuffer(body, np.uint8)[~gone].tobytes() if removed[-1] else body)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+            ["doc_id", "n_removed", "n_spans", "kept"],
+        )
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Each text without the bytes of any ``LENGTH``-byte string that also starts earlier.
+
+    Earlier means in a document with a smaller doc_id, or before in the same one.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns
+    ``doc_id``, ``n_removed`` (bytes), ``n_spans`` (removed stretches) and
+    ``kept`` (the remaining bytes, which may cut a character). Null texts count
+    as empty; shorter texts than ``LENGTH`` stay whole. Rows that share a doc_id
+    count as one document, and rows without one stay whole unless they repeat
+    themselves. An empty table gives an empty result.
+
+    Anchors that occur once, the bulk, are gone after one aggregate. All firsts
+    are minima with a partial aggregate in each task, and are joined back by the
+    bucket, so a passage in a third of all documents can be split.
+    """
+    texts = docs.select("doc_id", "text")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    runs = staged(texts.mapInArrow(_runs, f"doc_id {id_type}, place long, anchor long, run long, again boolean"), "runs")
+    new = runs.where("not again").drop("again")
+    shared = (
+        new.groupBy("anchor")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"), F.min("run").alias("low"), F.max("run").alias("high"))
+        .where("n > 1")
+        .select("anchor", F.when(F.col("low") == F.col("high"), F.col("first_id")).alias("first_id"), (F.col("low") != F.col("high")).alias("mixed"))
+    )
+    candidates = staged(new.join(shared, "anchor").select("doc_id", "place", "run", "mixed", "first_id"), "shared-runs")
+    mixed = candidates.where("mixed").select("doc_id", "place", "run")
+    firsts = mixed.groupBy("run").agg(F.min("doc_id").alias("first_id"))
+    compared = staged(mixed.join(firsts, "run").select("doc_id", "place", "first_id"), "mixed-runs")
+    listed = compared.where("doc_id = first_id").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    strings = staged(
+        texts.join(listed, "doc_id").mapInArrow(_strings, f"doc_id {id_type}, place long, string long, again boolean"), "strings"
+    )
+    once = strings.where("not again")
+    known = once.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    repeated = [
+        runs.where("again"),
+        candidates.where("not mixed and doc_id <> first_id"),
+        compared.where("doc_id <> first_id"),
+        strings.where("again"),
+        once.join(known, "string").where("doc_id <> first_id"),
+    ]
+    places = repeated[0].select("doc_id", "place")
+    for part in repeated[1:]:
+        places = places.union(part.select("doc_id", "place"))
+    gone = staged(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "repeated-places")
+    return texts.join(gone, "doc_id", "left").mapInArrow(_without, f"doc_id {id_type}, n_removed long, n_spans long, kept binary")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every row of ``documents`` without repeated strings of 100 bytes."""
+    left = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return left.select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
