@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from paxdemand.llm.shared import staged
+from paxdemand.llm.shared import discard, staged
 from paxdemand.llm.words import ragged
 
 LENGTH, GRAM = 100, 32
@@ -105,25 +106,38 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings of the given runs, one by one."""
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the given runs, one row for each document."""
     for batch in batches:
-        data, starts, _ = _joined(batch.column(1))
-        places = batch.column(2).flatten().to_numpy()
-        doc = np.repeat(np.arange(len(batch)), batch.column(2).value_lengths().to_numpy())
-        first, count = places >> 7, (places & 127) + 1
-        if not len(doc):
-            continue
-        pieces = data[ragged(starts[doc] + first, count + LENGTH - 1)]
-        offsets = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
-        full = buckets(pieces)[1][ragged(offsets, count)].view(np.int64)
-        owner, at = np.repeat(doc, count), ragged(first, count)
-        order = np.argsort(at, kind="stable")
-        full, owner, at = full[order], owner[order], at[order]
-        again = pd.DataFrame({"doc": owner, "string": full}).duplicated().to_numpy()
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(owner)), pa.array(at << 7), pa.array(full), pa.array(again)], ["doc_id", "place", "string", "again"]
-        )
+        pieces = []
+        for text, places in zip(batch.column(1).to_pylist(), batch.column(2)):
+            body, at = (text or "").encode(), places.values.to_numpy()
+            pieces.append(b"".join(body[a : a + n] for a, n in zip((at >> 7).tolist(), ((at & 127) + LENGTH).tolist())))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(pieces, pa.binary())], ["doc_id", "places", "pieces"])
+
+
+def _strings(again: bool):
+    """The strings of runs, one by one: the first in its document of each bucket, or the others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column(1).flatten().to_numpy()
+            if not len(places):
+                continue
+            count = (places & 127) + 1
+            sizes = count + LENGTH - 1
+            full = buckets(np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8))[1]
+            full = full[ragged(np.cumsum(sizes) - sizes, count)].view(np.int64)
+            doc = np.repeat(np.repeat(np.arange(len(batch)), batch.column(1).value_lengths().to_numpy()), count)
+            at = ragged(places >> 7, count)
+            order = np.argsort(at, kind="stable")
+            full, doc, at = full[order], doc[order], at[order]
+            chosen = pd.DataFrame({"doc": doc, "string": full}).duplicated().to_numpy() == again
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(doc[chosen])), pa.array(at[chosen] << 7), pa.array(full[chosen])], ["doc_id", "place", "string"]
+            )
+
+    return run
 
 
 def _covered(size: int, places: np.ndarray) -> np.ndarray:
@@ -167,33 +181,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     runs = staged(texts.mapInArrow(_runs, f"doc_id {id_type}, place long, anchor long, run long, again boolean"), "runs")
-    new = runs.where("not again").drop("again")
-    shared = (
-        new.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"), F.min("run").alias("low"), F.max("run").alias("high"))
-        .where("n > 1")
-        .select("anchor", F.when(F.col("low") == F.col("high"), F.col("first_id")).alias("first_id"), (F.col("low") != F.col("high")).alias("mixed"))
+    new = runs.where("not again")
+    several = new.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first_id"), F.min("run").alias("low"), F.max("run").alias("high")
     )
+    shared = staged(several.where("n > 1").select("anchor", "first_id", (F.col("low") != F.col("high")).alias("mixed")), "shared-anchors")
     candidates = staged(new.join(shared, "anchor").select("doc_id", "place", "run", "mixed", "first_id"), "shared-runs")
+    repeated = [staged(runs.where("again").select("doc_id", "place"), "own-repeats"), candidates.where("not mixed and doc_id <> first_id")]
+    discard(runs)
+
     mixed = candidates.where("mixed").select("doc_id", "place", "run")
     firsts = mixed.groupBy("run").agg(F.min("doc_id").alias("first_id"))
     compared = staged(mixed.join(firsts, "run").select("doc_id", "place", "first_id"), "mixed-runs")
     listed = compared.where("doc_id = first_id").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    strings = staged(
-        texts.join(listed, "doc_id").mapInArrow(_strings, f"doc_id {id_type}, place long, string long, again boolean"), "strings"
+    contexts = staged(
+        texts.join(listed, "doc_id").mapInArrow(_contexts, f"doc_id {id_type}, places array<long>, pieces binary"), "contexts"
     )
-    once = strings.where("not again")
-    known = once.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    repeated = [
-        runs.where("again"),
-        candidates.where("not mixed and doc_id <> first_id"),
-        compared.where("doc_id <> first_id"),
-        strings.where("again"),
-        once.join(known, "string").where("doc_id <> first_id"),
-    ]
-    places = repeated[0].select("doc_id", "place")
-    for part in repeated[1:]:
-        places = places.union(part.select("doc_id", "place"))
+    strings, others = (contexts.mapInArrow(_strings(x), f"doc_id {id_type}, place long, string long") for x in (False, True))
+    known = strings.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    known = staged(known.select("string", "first_id"), "shared-strings")
+    repeated += [compared.where("doc_id <> first_id"), others, strings.join(known, "string").where("doc_id <> first_id")]
+
+    places = reduce(DataFrame.union, (part.select("doc_id", "place") for part in repeated))
     gone = staged(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "repeated-places")
     return texts.join(gone, "doc_id", "left").mapInArrow(_without, f"doc_id {id_type}, n_removed long, n_spans long, kept binary")
 

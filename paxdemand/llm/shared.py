@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 #: A word: a run of anything else.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Folders of the tables that ``staged`` wrote, for ``discard``.
+_WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,7 +38,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``staged`` returned and that nothing will read again."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
