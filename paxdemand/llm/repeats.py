@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paxdemand.llm.shared import discard, staged
-from paxdemand.llm.words import ragged
+from paxdemand.llm.words import ragged, slices
 
 LENGTH, GRAM = 100, 32
 #: Identifiers of single bytes.
@@ -91,7 +91,7 @@ def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         data, starts, sizes = _joined(batch.column(1))
         edges = np.zeros(len(data) + 1, np.int8)
         fits = sizes >= LENGTH
@@ -108,7 +108,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the given runs, one row for each document."""
-    for batch in batches:
+    for batch in slices(batches):
         pieces = []
         for text, places in zip(batch.column(1).to_pylist(), batch.column(2)):
             body, at = (text or "").encode(), places.values.to_numpy()
@@ -120,7 +120,7 @@ def _strings(again: bool):
     """The strings of runs, one by one: the first in its document of each bucket, or the others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             places = batch.column(1).flatten().to_numpy()
             if not len(places):
                 continue
@@ -149,7 +149,7 @@ def _covered(size: int, places: np.ndarray) -> np.ndarray:
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         kept, removed, spans = [], [], []
         for text, places in zip(batch.column(1).to_pylist(), batch.column(2)):
             body = (text or "").encode()
