@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paxdemand.llm.shared import staged
-from paxdemand.llm.words import batch_words, ragged
+from paxdemand.llm.words import batch_words, ragged, slices
 
 DIMENSIONS, BITS = 3, 16
 
@@ -127,9 +127,8 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer)
         hashed = np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
-        for batch in batches:
-            for at in range(0, len(batch), 5000):
-                part = batch.slice(at, 5000)
+        for part in slices(batches, 3000):
+            if len(part):
                 ids, counts = encoder.encode(part.column(1))
                 stops = np.cumsum(counts)
                 ids = np.insert(ids, stops, end_id)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paxdemand.llm.labels import held_out, training_rows
+from paxdemand.llm.words import slices
 
 #: Byte classes, each a bit: letter, upper case, digit, sentence mark, other mark, white space.
 _CLASS = np.zeros(256, np.uint8)
@@ -183,10 +184,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.score(part.column(1)))], ["doc_id", "score"])
+        for part in slices(batches, 500):
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.score(part.column(1)))], ["doc_id", "score"])
 
     columns = docs.select("doc_id", "text")
     return columns.mapInArrow(run, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, score double")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paxdemand.llm.labels import held_out, training_rows
-from paxdemand.llm.words import batch_words
+from paxdemand.llm.words import batch_words, slices
 
 #: Words that name a group of people, by kind; within a kind, one can stand in another's place.
 IDENTITY_TERMS = (
@@ -165,7 +165,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 3000):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(batch.column(1)))], ["doc_id", "score"])
 
     columns = docs.select("doc_id", "text")
