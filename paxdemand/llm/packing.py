@@ -36,7 +36,7 @@ class WordTokenizer:
     it starts anew, which bounds its memory.
     """
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str, most: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -48,22 +48,23 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.parts: dict[str, bytes] = {"": b""}  # ids as little-endian unsigned 32-bit
+        self.ids, self.ends = bytearray(), array("q", [0])
 
     def _encode(self, words: list[str]) -> None:
         """Learn the ids of letter-only words: all in one text, told apart by the tokens that close a word."""
         for at in range(0, len(words), 10_000):
             part = words[at : at + 10_000]
-            ids = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids
-            stops = (np.flatnonzero(self.closes[ids]) + 1).tolist()
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            stops, flat = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist(), ids.tobytes()
             if len(stops) == len(part):
-                self.parts.update((w, ids[a:b]) for w, a, b in zip(part, [0, *stops], stops))
+                self.parts.update((w, flat[a:b]) for w, a, b in zip(part, [0, *stops], stops))
             else:
                 self._encode_each(part)
 
     def _encode_each(self, words: list[str]) -> None:
-        self.parts.update(zip(words, (e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))))
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.parts.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
 
     def learn(self, words: list[str]) -> None:
         split = [(m[1].lower(), m[2]) if (m := _PLAIN.fullmatch(w)) else ("", w) for w in words]
@@ -71,9 +72,8 @@ class WordTokenizer:
         self._encode_each([w for w in dict.fromkeys(x[1] for x in split) if w not in self.parts])
         for word, (letters, rest) in zip(words, split):
             self.number[word] = len(self.number)
-            self.ids.extend(self.parts[letters])
-            self.ids.extend(self.parts[rest])
-            self.ends.append(len(self.ids))
+            self.ids += self.parts[letters] + self.parts[rest]
+            self.ends.append(len(self.ids) // 4)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in order, and the number of ids of each text."""
@@ -82,7 +82,7 @@ class WordTokenizer:
             self.forget()
         self.learn([w for w in distinct if w not in self.number])
         words = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[codes]
-        ids, ends = np.array(self.ids, np.uint32), np.array(self.ends)
+        ids, ends = np.frombuffer(self.ids, "<u4"), np.array(self.ends)
         lengths = np.diff(ends)[words]
         total = np.concatenate(([0], np.cumsum(lengths)))
         stops = np.cumsum(counts)

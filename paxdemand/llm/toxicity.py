@@ -62,11 +62,14 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def swapped_terms(words: set[str], terms=IDENTITY_TERMS) -> set[str] | None:
-    """The words with each group's name replaced by the next of its kind; None if there is none."""
-    swaps = {kind[i]: kind[(i + 1) % len(kind)] for kind in terms for i in range(len(kind))}
-    named = words & swaps.keys()
-    return words - named | {swaps[w] for w in named} if named else None
+def swapped_terms(words: set[str], terms=IDENTITY_TERMS) -> list[set[str]]:
+    """The words with each name of a group replaced by another of its kind, once for each other name."""
+    found = []
+    for shift in range(1, max(map(len, terms))):
+        swaps = {kind[i]: kind[(i + shift) % len(kind)] for kind in terms for i in range(len(kind)) if shift % len(kind)}
+        if named := words & swaps.keys():
+            found.append(words - named | {swaps[w] for w in named})
+    return found
 
 
 class ToxicityModel:
@@ -131,24 +134,26 @@ def fit_toxicity(
     features = sorted({r["feature"] for r in best.select("feature").collect()} | set(names))
     number = {f: i for i, f in enumerate(features)}
 
+    def known(words: set[str]) -> list[int]:
+        return sorted({number[f] for w in words for f in word_features(w) if f in number})
+
     def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, swapped = [], []
             for text in batch["text"]:
                 words = {p for w in set((text or "").split()) for p in _PIECE.findall(w.lower())}
-                other = swapped_terms(words)
-                found.append(sorted({number[f] for w in words for f in word_features(w) if f in number}))
-                swapped.append(None if other is None else sorted({number[f] for w in other for f in word_features(w) if f in number}))
+                found.append(known(words))
+                swapped.append([known(other) for other in swapped_terms(words)])
             yield pd.DataFrame({"found": found, "swapped": swapped, "label": batch["label"]})
 
-    sample = rows.mapInPandas(rows_of, "found array<int>, swapped array<int>, label int").collect()  # at most limit rows
+    sample = rows.mapInPandas(rows_of, "found array<int>, swapped array<array<int>>, label int").collect()  # at most limit rows
     x = np.zeros((len(sample), len(features) + 1), np.float32)
     change = []
     for i, row in enumerate(sample):
         x[i, row["found"]] = 1
-        if row["swapped"] is not None:
+        for features_of_other in row["swapped"]:
             other = np.zeros(len(features) + 1, np.float32)
-            other[row["swapped"]] = 1
+            other[features_of_other] = 1
             change.append(other - x[i])
     x[:, -1] = 1
     changes = np.array(change, np.float32).reshape(-1, len(features) + 1)
@@ -165,7 +170,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 3000):
+        for batch in slices(batches, 2000):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(batch.column(1)))], ["doc_id", "score"])
 
     columns = docs.select("doc_id", "text")
@@ -186,6 +191,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> Da
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(pa.array(texts, pa.string(), from_pandas=True)))
+        parts = (texts.iloc[at : at + 2000] for at in range(0, len(texts), 2000))
+        return pd.Series(np.concatenate([np.zeros(0), *(model.score(pa.array(t, pa.string(), from_pandas=True)) for t in parts)]))
 
     return docs.where(score("text") < threshold)
