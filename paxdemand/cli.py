@@ -88,6 +88,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+#: Jobs with a row for each line, booking, leg or passenger: too many to print.
+TABLES = {
+    "ingest_bookings", "rejected_event_lines", "replayed_line_removal", "late_events", "record_history", "group_bookings",
+    "eligible_bookings", "confirmed_bookings", "home_leg_table", "unique_leg_passengers", "leg_metrics",
+    "passenger_latest_status", "itineraries_before", "itineraries_on_route", "route_booking_index",
+    "route_bookings_exploded", "flight_loads", "frequent_travellers", "cancellation_propensity",
+}
+
+
 def _value(text: str):
     low = text.lower()
     if low in ("true", "false"):
@@ -107,7 +116,10 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--mode", default="errorifexists", help="save mode for --out")
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if args.job in TABLES and not args.out:
+        parser.error(f"{args.job} gives a table; name a folder with --out")
+    return args
 
 
 def main(argv: list[str] | None = None) -> int:

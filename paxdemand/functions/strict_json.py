@@ -5,9 +5,9 @@ but white space after it, and every mandatory field has the right JSON type.
 Spark's JSON parsers are lenient in two ways that matter here:
 
 * ``try_parse_json`` stops after the first value and ignores trailing text.
-  Wrapping the line as ``[<line>\\n,"<sentinel>"]`` and requiring exactly two
-  elements with the sentinel second catches trailing text, a second object
-  or cut-off input, in one parse.
+  Wrapping the line as ``[<line>\\n,"<digest of the line>"]`` and requiring
+  exactly two elements with the digest second catches trailing text, a second
+  object or cut-off input, in one parse. No line can hold its own digest.
 * Typed extraction (``try_variant_get``) casts: ``"38"`` and ``true`` both
   read as numbers.  Type checks therefore look at ``schema_of_variant``.
 
@@ -21,12 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Text placed after the line inside the wrapping array.  It can only be
-# matched by a line that itself ends in this exact string literal and ``]``.
-_SENTINEL = "\u0001end-of-line\u0001"
-_WRAP_PREFIX = "["
-_WRAP_SUFFIX = '\n,"\\u0001end-of-line\\u0001"]'
-
 # Variant scalar type names that are JSON numbers.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
@@ -37,15 +31,15 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
 
 
 def parse_wrapped(line: Column) -> Column:
-    """One parse of ``[<line>\n,"<sentinel>"]``: the input of ``single_object``.
+    """One parse of ``[<line>\\n,"<digest>"]``: the input of ``single_object``.
 
     Materialise it once (e.g. as the output of a generator) before calling
     ``single_object``, which reads it three times.
     """
-    return F.try_parse_json(F.concat(F.lit(_WRAP_PREFIX), line, F.lit(_WRAP_SUFFIX)))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit('\n,"'), F.md5(line), F.lit('"]')))
 
 
-def single_object(wrapped: Column) -> Column:
+def single_object(wrapped: Column, line: Column) -> Column:
     """VARIANT of the line's single top-level value, or null when the line is
     not exactly one JSON value followed only by white space.
 
@@ -53,7 +47,7 @@ def single_object(wrapped: Column) -> Column:
     gives null.
     """
     well_formed = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(line))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     return F.when(well_formed, F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -73,11 +67,11 @@ def json_string(v: Column, path: str = "$") -> Column:
 def json_int_truncated(v: Column, path: str = "$") -> Column:
     """The JSON number at ``path`` truncated toward zero as INT, else null.
 
-    Strings such as ``"18"``, booleans, nulls and missing values give null,
-    and so do numbers outside the INT range.
+    Strings such as ``"18"``, booleans, nulls and missing values give null. A
+    number outside the INT range gives the nearest INT.
     """
     x = v if path == "$" else field(v, path)
     return F.when(
         F.coalesce(F.schema_of_variant(x).rlike(_NUMBER_TYPES), F.lit(False)),
-        F.try_variant_get(x, "$", "int"),
+        F.greatest(F.lit(-(2.0**31)), F.least(F.lit(2.0**31 - 1), F.try_variant_get(x, "$", "double"))).cast("int"),
     )

@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UTC_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+UTC_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 
 def is_utc_instant_text(text: Column) -> Column:
@@ -39,8 +39,9 @@ def utc_instant(text: Column) -> Column:
 
 def local_wall_clock(text: Column, zone: Column) -> Column:
     """Wall-clock time in ``zone`` (with daylight saving) of a strict UTC
-    instant text; null when the text has another form or the zone is null."""
-    return F.convert_timezone(F.lit("UTC"), zone, utc_wall_clock(text))
+    instant text; null when the text has another form or the zone is null or unknown."""
+    known = F.try_to_timestamp(F.concat(F.lit("2000-01-01 "), zone), F.lit("yyyy-MM-dd VV")).isNotNull()
+    return F.when(known, F.convert_timezone(F.lit("UTC"), zone, utc_wall_clock(text)))
 
 
 def epoch_micros(text: Column) -> Column:

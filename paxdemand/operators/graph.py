@@ -10,6 +10,8 @@ per round to decide convergence.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def route_edges(legs: DataFrame, weighted: bool = False) -> DataFrame:
     return pairs.distinct()
 
 
-def min_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def min_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search: fewest edges from any source to each reachable node.
 
     ``sources`` has a column ``node``.  Returns ``node, hops`` for sources
@@ -37,7 +39,7 @@ def min_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) ->
     visited = cut_lineage(sources.select("node").distinct().withColumn("hops", F.lit(0)))
     frontier = visited
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         step = (
             frontier.join(edges, frontier["node"] == edges["src"])
@@ -56,7 +58,7 @@ def min_hops(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) ->
     return visited.select(F.col("node"), F.col("hops").cast("int").alias("hops"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
     Min-label propagation: each round a node takes the smallest label among
@@ -69,7 +71,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     both = cut_lineage(both)
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = cut_lineage(labels)
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label")
         )
@@ -87,7 +89,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-              rounds_per_job: int = 4, max_rounds: int = 2000) -> DataFrame:
+              rounds_per_job: int = 4) -> DataFrame:
     """Weighted PageRank with dangling nodes spread uniformly.
 
     ``edges`` has ``src, dst, w`` (w > 0, self-loops allowed).  Returns the
@@ -110,11 +112,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     )
     nodes = cut_lineage(nodes)
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
     zero = nodes.select("node", F.lit(0.0).alias("c"))
     x = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("x")))
-    done = 0
-    while done < max_rounds:
+    while True:
         start = x
         for _ in range(rounds_per_job):
             sent = trans.join(x.select(F.col("node").alias("src"), "x"), "src").select(
@@ -125,7 +128,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
             x = sent.unionByName(zero).groupBy("node").agg(
                 (F.lit(base) + F.lit(damping) * F.sum("c")).alias("x")
             )
-        done += rounds_per_job
         x = cut_lineage(x)
         delta = x.join(start.withColumnRenamed("x", "x0"), "node").agg(
             F.max(F.abs(F.col("x") - F.col("x0")))

@@ -89,7 +89,7 @@ def parse_event_lines(events: DataFrame) -> DataFrame:
     # without it Catalyst pushes the validity filter below the projection and
     # re-parses the JSON for every field the filter reads.
     wrapped = events.select(*keep, F.explode(F.array(parse_wrapped(F.col("value")))).alias("_w"))
-    obj = single_object(F.col("_w"))
+    obj = single_object(F.col("_w"), F.col("value"))
     passengers = F.transform(
         F.try_variant_get(obj, f"{_RECORD}.passengersList", _PASSENGER_SHAPE), _passenger
     )

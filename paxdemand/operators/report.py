@@ -63,7 +63,8 @@ def order_report(report: DataFrame) -> DataFrame:
     )
 
 
-def show_report(report: DataFrame, max_rows: int = 1_000_000) -> None:
-    """Print every report row untruncated (the report is one row per key,
-    at most a few hundred per country)."""
-    report.show(max_rows, truncate=False)
+def show_report(report: DataFrame) -> None:
+    """Print every row of a report untruncated."""
+    report = report.persist()
+    report.show(max(1, report.count()), truncate=False)
+    report.unpersist()

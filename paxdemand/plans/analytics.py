@@ -175,14 +175,14 @@ def approx_distinct_passengers(spark: SparkSession, data_dir: str, rsd: float =
 def _lead_days(ctx: DemandContext) -> DataFrame:
     legs = ctx.home_leg_table
     lead = (epoch_micros(F.col("departure_date")) - epoch_micros(F.col("event_timestamp"))) / F.lit(86400e6)
-    return legs.select("country", lead.alias("lead_days")).where(F.col("lead_days").isNotNull())
+    return legs.select("country", lead.alias("lead_days"))
 
 
 def booking_lead_time_stats(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Minimum, mean and maximum days between booking event and departure."""
     lead = _lead_days(_ctx(spark, data_dir, **params))
     return lead.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_legs"),
+        F.count("lead_days").alias("n_legs"),
         F.min("lead_days").alias("min_lead_days"),
         F.avg("lead_days").alias("avg_lead_days"),
         F.max("lead_days").alias("max_lead_days"),
@@ -197,7 +197,7 @@ def lead_time_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_0
     """
     lead = _lead_days(_ctx(spark, data_dir, **params))
     q = F.percentile_approx("lead_days", [0.5, 0.9], accuracy)
-    return lead.groupBy("country").agg(F.count(F.lit(1)).alias("n_legs"), q.alias("q")).select(
+    return lead.groupBy("country").agg(F.count("lead_days").alias("n_legs"), q.alias("q")).select(
         "country", "n_legs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
 
@@ -219,9 +219,10 @@ def trip_destination_report(spark: SparkSession, data_dir: str, max_gap_hours: f
         trip_end_destination(F.col("flights"), F.col("leg_index"), max_gap_hours).alias("final_destination"),
         "passengers",
     )
-    pax = legs.select(*LEG_FIELDS, "final_destination", F.inline("passengers")).distinct()
+    pax = legs.select(*LEG_FIELDS, "final_destination", F.inline("passengers"))
+    pax = _map_country(pax, ctx.lookup_broadcast, "final_destination", "final_country").drop("final_destination").distinct()
     timed = ctx.calendar(pax).where(F.col("local_departure").isNotNull())
-    final = _map_country(timed.drop("country"), ctx.lookup_broadcast, "final_destination", "country")
+    final = timed.drop("country").withColumnRenamed("final_country", "country")
     return final.groupBy("country", "season", "weekday").agg(F.count(F.lit(1)).alias("n_passengers"))
 
 

@@ -41,8 +41,8 @@ def hub_connection_times(spark: SparkSession, data_dir: str, max_gap_hours: floa
     hubs = bounded_broadcast(ctx.home_airports.select(F.col("iata").alias("_hub")))
     pairs = pairs.join(hubs, F.col("t.onward.origin") == F.col("_hub"), "left_semi")
     distinct = pairs.select(
-        *[F.col(f"t.inbound.{c}").alias(f"in_{c}") for c in LEG_FIELDS],
-        *[F.col(f"t.onward.{c}").alias(f"out_{c}") for c in LEG_FIELDS],
+        *[F.col(f"t.inbound.{c}").alias(f"in_{c}") for c in FLIGHT_FIELDS],
+        *[F.col(f"t.onward.{c}").alias(f"out_{c}") for c in FLIGHT_FIELDS],
     ).distinct()
     wait = (epoch_micros(F.col("out_departure_date")) - epoch_micros(F.col("in_arrival_date"))) / F.lit(60e6)
     q = F.percentile_approx(wait, [0.5, 0.9], accuracy)

@@ -30,7 +30,7 @@ from paxdemand.operators.records import current_state, record_snapshots, STATE_C
 from paxdemand.plans.analytics import top_country_per_date
 from paxdemand.streaming import replay_state
 from paxdemand.streaming.incremental import LegMetricsStore
-from paxdemand.streaming.tables import read_version, upsert_version, write_batch, write_version
+from paxdemand.streaming.tables import read_before, read_version, upsert_version, write_batch, write_version
 
 
 
@@ -67,7 +67,7 @@ def apply_record_batch(spark: SparkSession, events: DataFrame, state_root: str,
     """Merge one batch of feed lines into the record current-state table."""
     enable_duplicate_keys(spark)
     snaps = record_snapshots(ingest.valid_events(ingest.parse_event_lines(events)))
-    prior = read_version(spark, state_root, batch_id - 1,
+    prior = read_before(spark, state_root, batch_id,
                          "record_key STRING, line_id BIGINT, event_timestamp STRING, "
                          "n_passengers INT, n_legs INT, n_confirmed INT")
     merged = current_state(prior.select(*STATE_COLUMNS).unionByName(snaps.select(*STATE_COLUMNS)))
@@ -131,17 +131,17 @@ def start_top_destination(spark: SparkSession, lines: DataFrame, airports: DataF
 # ------------------------------------------------------------------ monitoring
 
 def start_ingest_monitor(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
-                         trigger_once: bool = True, lateness: str = "1 hour") -> StreamingQuery:
+                         trigger_once: bool = True) -> StreamingQuery:
     """Lines, valid and rejected per UTC hour of arrival.
 
-    A windowed streaming aggregation on ``received_at`` with a watermark;
-    each batch's updated windows are upserted into a versioned table.
+    A windowed streaming aggregation on ``received_at``; each batch's updated
+    windows are upserted into a versioned table. Lines count whenever they come,
+    so there is no watermark: the state has one row per hour of the feed.
     """
     enable_duplicate_keys(spark)
     parsed = ingest.parse_event_lines(lines).select("received_at", "is_valid")
     counts = (
-        parsed.withWatermark("received_at", lateness)
-        .groupBy(F.window("received_at", "1 hour"))
+        parsed.groupBy(F.window("received_at", "1 hour"))
         .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("is_valid").alias("n_valid"))
         .select(
             F.col("window.start").alias("window_start"),

@@ -51,8 +51,7 @@ def _is_num(x):
 def _trunc(x):
     if not _is_num(x) or (isinstance(x, float) and not math.isfinite(x)):
         return None
-    v = int(x)
-    return v if -(2**31) <= v < 2**31 else None
+    return max(-(2**31), min(2**31 - 1, int(x)))
 
 
 def parse_line(text):

@@ -6,8 +6,11 @@ All names, codes, locators and passenger ids here are made up for the tests.
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
+
 FEED_DDL = "line_id BIGINT, file_name STRING, received_at TIMESTAMP, record_key STRING, value STRING"
 AIRPORT_DDL = (
     "airport_id BIGINT, name STRING, city STRING, country STRING, iata STRING, icao STRING, "
@@ -75,3 +78,11 @@ HOME_AIRPORTS = [
     airport(7, "EEE", "Newland", "Europe/Berlin", 50.0, 8.5),
     airport(8, "FFF", None, "UTC"),
 ]
+
+
+def load_events(data_dir: str) -> list[dict]:
+    return pd.read_parquet(os.path.join(data_dir, "booking_events.parquet")).to_dict("records")
+
+
+def load_airports(data_dir: str) -> list[dict]:
+    return pd.read_parquet(os.path.join(data_dir, "airports.parquet")).to_dict("records")

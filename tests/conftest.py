@@ -10,7 +10,6 @@ import os
 import sys
 import tempfile
 
-import pandas as pd
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -53,11 +52,3 @@ def sf001(data_root) -> str:
 def odd_dir(data_root) -> str:
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(data_root, "odd")
-
-
-def load_events(data_dir: str) -> list[dict]:
-    return pd.read_parquet(os.path.join(data_dir, "booking_events.parquet")).to_dict("records")
-
-
-def load_airports(data_dir: str) -> list[dict]:
-    return pd.read_parquet(os.path.join(data_dir, "airports.parquet")).to_dict("records")

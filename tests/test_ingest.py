@@ -8,7 +8,7 @@ import pytest
 
 import bruteforce as bf
 from builders import event, feed_df, passenger, product
-from conftest import load_events
+from builders import load_events
 from paxdemand.functions.strict_json import enable_duplicate_keys
 from paxdemand.operators import ingest
 

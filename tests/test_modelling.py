@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from conftest import load_airports, load_events
+from builders import load_airports, load_events
 from paxdemand.plans import modelling
 
 

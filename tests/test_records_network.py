@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 import bruteforce as bf
-from conftest import load_airports, load_events
+from builders import load_airports, load_events
 from paxdemand.plans import analytics, feed, network
 
 
