@@ -67,8 +67,9 @@ def swapped_terms(words: set[str], terms=IDENTITY_TERMS) -> list[set[str]]:
     found = []
     for shift in range(1, max(map(len, terms))):
         swaps = {kind[i]: kind[(i + shift) % len(kind)] for kind in terms for i in range(len(kind)) if shift % len(kind)}
-        if named := words & swaps.keys():
-            found.append(words - named | {swaps[w] for w in named})
+        named = words & swaps.keys()
+        if named and (other := words - named | {swaps[w] for w in named}) not in found:
+            found.append(other)
     return found
 
 
