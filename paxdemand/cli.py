@@ -4,9 +4,15 @@
         --data-dir /data/bookings --param start=2019-01-01 --param end=2019-12-31 \\
         --out /warehouse/report
 
-or, with a local Spark, ``python -m paxdemand.cli ...``.  ``--param`` values
-are passed as keyword arguments (text; ``true``/``false`` and numbers are
-converted).  Without ``--out`` every result row is printed.
+or, with a local Spark, ``python -m paxdemand.cli ...``.  The report can also
+start from raw files, a path of JSON lines and an airport CSV; ``--tables`` names
+a folder for the rejected lines and the eligible bookings:
+
+    python -m paxdemand report_from_landing_files --bookings /landing \\
+        --airports /reference/airports.csv --tables /warehouse/run-1
+
+``--param`` values are passed as keyword arguments (text; ``true``/``false`` and
+numbers are converted).  Without ``--out`` every result row is printed.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paxdemand.operators.report import show_report
-from paxdemand.plans import analytics, feed, itinerary_jobs, modelling, network, network_timing, reports
+from paxdemand.plans import analytics, feed, itinerary_jobs, landing, modelling, network, network_timing, reports
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     # Feed
@@ -88,6 +94,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+#: The job that reads raw files instead of stored tables.
+FROM_FILES = "report_from_landing_files"
+
 #: Jobs with a row for each line, booking, leg or passenger: too many to print.
 TABLES = {
     "ingest_bookings", "rejected_event_lines", "replayed_line_removal", "late_events", "record_history", "group_bookings",
@@ -111,12 +120,18 @@ def _value(text: str):
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="paxdemand.cli", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--data-dir", required=True, help="folder holding the stored tables")
+    parser.add_argument("job", choices=sorted([*JOBS, FROM_FILES]))
+    parser.add_argument("--data-dir", help="folder holding the stored tables")
+    parser.add_argument("--bookings", help="landing files of JSON lines: a file or a folder")
+    parser.add_argument("--airports", help="airport CSV, 14 columns without a header")
+    parser.add_argument("--tables", help="folder for the tables that a report from raw files writes")
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--mode", default="errorifexists", help="save mode for --out")
     args = parser.parse_args(argv)
+    needed = ["bookings", "airports", "tables"] if args.job == FROM_FILES else ["data_dir"]
+    if missing := [f"--{n.replace('_', '-')}" for n in needed if not getattr(args, n)]:
+        parser.error(f"{args.job} needs {', '.join(missing)}")
     if args.job in TABLES and not args.out:
         parser.error(f"{args.job} gives a table; name a folder with --out")
     return args
@@ -129,7 +144,10 @@ def main(argv: list[str] | None = None) -> int:
         key, _, value = item.partition("=")
         params[key.strip()] = _value(value.strip())
     spark = SparkSession.builder.appName(f"paxdemand-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir, **params)
+    if args.job == FROM_FILES:
+        result = landing.report_from_landing_files(spark, args.bookings, args.airports, args.tables, **params)
+    else:
+        result = JOBS[args.job](spark, args.data_dir, **params)
     if args.out:
         result.write.mode(args.mode).parquet(args.out)
     else:

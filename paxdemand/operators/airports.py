@@ -5,9 +5,8 @@ its ``iata`` and ``tz`` are both present; a code on several usable rows
 resolves to the last in file order, the greatest ``airport_id``.  Country is
 passed through as stored (it may be null).
 
-The lookup is reference data of bounded size (one row per airport code), so
-it is the side that joins broadcast to legs.  ``bounded_broadcast`` checks
-that bound with a count instead of trusting plan statistics.
+The lookup is reference data, one row per airport code; joins leave it to Spark
+to broadcast it when its size is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql import functions as F
 
 MISSING = "\\N"
 
-# Largest lookup that joins by broadcast; larger ones use a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def is_present(c: Column) -> Column:
     """Non-null and not the missing-value marker."""
@@ -59,21 +55,6 @@ def airport_quality_issues(airports: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull())
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` when its row count is at most ``limit``.
-
-    The count is a real bound on what every executor would hold; above it the
-    frame is returned unhinted so the join falls back to a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
-# Largest set of home airport codes embedded as a literal in plans; beyond
-# it, home legs are matched by a join with ``home_airports``.
-HOME_LITERAL_LIMIT = 10_000
-
-
 def home_airports(lookup: DataFrame, home_country: str) -> DataFrame:
     """Lookup codes whose country is exactly ``home_country`` (column ``iata``)."""
     return lookup.where(F.col("country") == F.lit(home_country)).select("iata")

@@ -13,13 +13,11 @@ Terms:
   group and made distinct on (uci, category, age, weight).
 
 Plan shape: eligibility and home-leg selection run inside per-line array
-lambdas against a literal set of home airport codes (a hash-set lookup), so
-nothing before the first aggregation shuffles.  When a home country has more
-airports than the literal bound, the same selection is a join of exploded
-legs with the home airports instead.  Time-zone and country enrichment
-depend only on the leg group, so they join the (small) aggregated groups to
-the lookup after the passengers are deduplicated, instead of joining every
-raw leg.
+lambdas against the set of home airport codes (a hash-set lookup), so nothing
+before the first aggregation shuffles. The codes of one country are few: there
+are 17,576 three-letter codes in all.  Time-zone and country enrichment depend
+only on the leg group, so they join the (small) aggregated groups to the lookup
+after the passengers are deduplicated, instead of joining every raw leg.
 """
 
 from __future__ import annotations
@@ -32,7 +30,6 @@ from pyspark.sql import functions as F
 
 from paxdemand.functions.calendar import REPORT_SEASONS, season, weekday_capitalised, weekday_upper
 from paxdemand.functions.times import local_wall_clock
-from paxdemand.operators.airports import bounded_broadcast
 from paxdemand.operators.ingest import LEG_FIELDS, PASSENGER_FIELDS
 
 UNKNOWN_COUNTRY = "Unknown"
@@ -95,44 +92,24 @@ def last_leg_confirmed(flights: Column) -> Column:
     return F.coalesce(F.get(flights, F.size(flights) - 1)["status"] == F.lit("CONFIRMED"), F.lit(False))
 
 
-def eligible_lines(valid: DataFrame, codes: Sequence[str] | None, params: ReportParams,
-                   home: DataFrame | None = None) -> DataFrame:
+def is_eligible(codes: Sequence[str], params: ReportParams) -> Column:
+    """The line's ``flights`` have a leg that is both a home leg and in the period."""
+    hit = F.exists("flights", lambda x: is_home_leg(x, codes, params) & in_period(x, params))
+    return hit & last_leg_confirmed(F.col("flights")) if params.confirmed_only else hit
+
+
+def eligible_lines(valid: DataFrame, codes: Sequence[str], params: ReportParams) -> DataFrame:
     """Valid lines with a leg that is both a home leg and in the period.
 
     Adds ``n_home_legs``, the line's home legs in or out of the period.
-    ``codes`` is the literal set of home airports; when it is None (too many
-    to embed) ``home`` (column ``iata``) is joined to the legs instead.
+    ``codes`` are the home airports.
     """
-    if codes is None:
-        return _eligible_by_join(valid, home, params)
-    hit = F.exists("flights", lambda x: is_home_leg(x, codes, params) & in_period(x, params))
-    cond = hit & last_leg_confirmed(F.col("flights")) if params.confirmed_only else hit
-    return valid.where(cond).withColumn(
+    return valid.where(is_eligible(codes, params)).withColumn(
         "n_home_legs", F.size(F.filter("flights", lambda x: is_home_leg(x, codes, params)))
     )
 
 
-def _home_leg_positions(valid: DataFrame, home: DataFrame, params: ReportParams) -> DataFrame:
-    """(line_id, leg_index, in_period) of every home leg, by a join on origin."""
-    legs = valid.select("line_id", F.posexplode("flights").alias("leg_index", "leg")).where(
-        F.col("leg")[params.airline_field] == F.lit(params.carrier)
-    )
-    codes = home.select(F.col("iata").alias("_home_iata"))
-    joined = legs.join(codes, F.col("leg.origin") == F.col("_home_iata"), "left_semi")
-    return joined.select("line_id", "leg_index", in_period(F.col("leg"), params).alias("in_period"))
-
-
-def _eligible_by_join(valid: DataFrame, home: DataFrame, params: ReportParams) -> DataFrame:
-    per_line = _home_leg_positions(valid, home, params).groupBy("line_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_home_legs"),
-        F.max("in_period").alias("hit"),
-    ).where("hit")
-    out = valid.join(per_line.drop("hit"), "line_id", "inner")
-    return out.where(last_leg_confirmed(F.col("flights"))) if params.confirmed_only else out
-
-
-def home_legs(eligible: DataFrame, codes: Sequence[str] | None, params: ReportParams,
-              home: DataFrame | None = None) -> DataFrame:
+def home_legs(eligible: DataFrame, codes: Sequence[str], params: ReportParams) -> DataFrame:
     """One row per home leg of each eligible line (replays give their own rows).
 
     Columns: the line's feed columns, ``leg_index`` (0-based position in the
@@ -141,28 +118,13 @@ def home_legs(eligible: DataFrame, codes: Sequence[str] | None, params: ReportPa
     ``passengers`` and sorted ``flights`` (pruned by Catalyst when unused).
     """
     indexed = F.transform("flights", lambda x, i: F.struct(i.alias("leg_index"), x.alias("leg")))
-    if codes is None:
-        legs = eligible.select(
-            "line_id", "record_key", "event_timestamp", "passengers", "flights", F.explode(indexed).alias("h")
-        )
-        picked = _home_leg_positions(eligible, home, params)
-        if params.period_scope == "leg":
-            picked = picked.where("in_period")
-        legs = legs.join(
-            picked.select(F.col("line_id").alias("_lid"), F.col("leg_index").alias("_idx")),
-            (F.col("line_id") == F.col("_lid")) & (F.col("h.leg_index") == F.col("_idx")),
-            "left_semi",
-        )
-    else:
-        def keep(leg: Column) -> Column:
-            ok = is_home_leg(leg, codes, params)
-            return ok & in_period(leg, params) if params.period_scope == "leg" else ok
-
-        chosen = F.filter(indexed, lambda s: keep(s["leg"]))
-        legs = eligible.select(
-            "line_id", "record_key", "event_timestamp", "passengers", "flights",
-            F.explode(chosen).alias("h"),
-        )
+
+    def keep(leg: Column) -> Column:
+        ok = is_home_leg(leg, codes, params)
+        return ok & in_period(leg, params) if params.period_scope == "leg" else ok
+
+    chosen = F.filter(indexed, lambda s: keep(s["leg"]))
+    legs = eligible.select("line_id", "record_key", "event_timestamp", "passengers", "flights", F.explode(chosen).alias("h"))
     leg = F.col("h.leg")
     return legs.select(
         "line_id",
@@ -178,8 +140,7 @@ def home_legs(eligible: DataFrame, codes: Sequence[str] | None, params: ReportPa
     )
 
 
-def add_calendar(df: DataFrame, lookup: DataFrame, params: ReportParams,
-                 broadcast_lookup: DataFrame | None = None) -> DataFrame:
+def add_calendar(df: DataFrame, lookup: DataFrame, params: ReportParams) -> DataFrame:
     """Add ``local_departure``, ``weekday``, ``season`` and ``country``.
 
     ``local_departure`` is the departure in the origin's lookup zone (null
@@ -187,10 +148,9 @@ def add_calendar(df: DataFrame, lookup: DataFrame, params: ReportParams,
     the lookup).  ``country`` is the destination's lookup country,
     ``Unknown`` when the code is absent, null when its country is null.
     """
-    lk = broadcast_lookup if broadcast_lookup is not None else bounded_broadcast(lookup.select("iata", "country", "tz"))
     # Both joins read the same relation, so Spark builds one broadcast and
     # reuses it for the origin and the destination side.
-    o, d = lk.alias("_o"), lk.alias("_d")
+    o, d = lookup.alias("_o"), lookup.alias("_d")
     joined = (
         df.alias("_l")
         .join(o, F.col("_l.origin") == F.col("_o.iata"), "left")

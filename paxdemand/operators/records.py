@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxdemand.functions.times import utc_instant
-from paxdemand.operators.airports import bounded_broadcast
 from paxdemand.operators.legs import last_leg_confirmed
 
 FLIGHT_FIELDS = ["airline", "origin", "destination", "departure_date", "arrival_date"]
@@ -122,7 +121,7 @@ def unknown_airport_codes(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     counts = roles.groupBy("code").agg(
         F.sum("o").cast("bigint").alias("n_as_origin"), F.sum("d").cast("bigint").alias("n_as_destination")
     )
-    known = bounded_broadcast(lookup.select(F.col("iata").alias("code")))
+    known = lookup.select(F.col("iata").alias("code"))
     return counts.join(known, "code", "left_anti")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from paxdemand.functions.calendar import METEOROLOGICAL_SEASONS
 from paxdemand.functions.geo import haversine_km
 from paxdemand.functions.times import epoch_micros
-from paxdemand.operators.airports import bounded_broadcast
 from paxdemand.operators.ingest import LEG_FIELDS, PASSENGER_FIELDS
 from paxdemand.operators.lineage import cut_lineage
 from paxdemand.operators.legs import UNKNOWN_COUNTRY, ReportParams, distinct_leg_passengers
@@ -119,7 +118,7 @@ def route_seasonality(spark: SparkSession, data_dir: str, **params) -> DataFrame
 def passenger_kilometres(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Passenger kilometres on home legs per destination country."""
     ctx = _ctx(spark, data_dir, **params)
-    pos = bounded_broadcast(ctx.lookup_with_position.select("iata", "lat", "lon"))
+    pos = ctx.lookup_with_position.select("iata", "lat", "lon")
     o = pos.select(F.col("iata").alias("origin"), F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))
     d = pos.select(F.col("iata").alias("destination"), F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"))
     placed = ctx.leg_metrics.join(o, "origin").join(d, "destination")
@@ -220,7 +219,7 @@ def trip_destination_report(spark: SparkSession, data_dir: str, max_gap_hours: f
         "passengers",
     )
     pax = legs.select(*LEG_FIELDS, "final_destination", F.inline("passengers"))
-    pax = _map_country(pax, ctx.lookup_broadcast, "final_destination", "final_country").drop("final_destination").distinct()
+    pax = _map_country(pax, ctx.lookup, "final_destination", "final_country").drop("final_destination").distinct()
     timed = ctx.calendar(pax).where(F.col("local_departure").isNotNull())
     final = timed.drop("country").withColumnRenamed("final_country", "country")
     return final.groupBy("country", "season", "weekday").agg(F.count(F.lit(1)).alias("n_passengers"))
@@ -233,7 +232,7 @@ def hub_transfer_passengers(spark: SparkSession, data_dir: str, max_gap_hours: f
         F.explode(transfer_pairs(F.col("flights"), ctx.params.carrier, max_gap_hours)).alias("t"),
         "passengers",
     )
-    hubs = bounded_broadcast(ctx.home_airports.select(F.col("iata").alias("_hub")))
+    hubs = ctx.home_airports.select(F.col("iata").alias("_hub"))
     pairs = pairs.join(hubs, F.col("t.onward.origin") == F.col("_hub"), "left_semi")
     flat = pairs.select(
         F.col("t.inbound.origin").alias("from_code"),
@@ -242,8 +241,8 @@ def hub_transfer_passengers(spark: SparkSession, data_dir: str, max_gap_hours: f
     )
     # Countries depend only on codes, so they are mapped before the distinct
     # and the distinct key carries the inbound country.
-    flat = _map_country(flat, ctx.lookup_broadcast, "from_code", "from_country")
-    flat = _map_country(flat, ctx.lookup_broadcast, "destination", "to_country")
+    flat = _map_country(flat, ctx.lookup, "from_code", "from_country")
+    flat = _map_country(flat, ctx.lookup, "destination", "to_country")
     distinct = flat.select(
         F.col("origin").alias("hub"), "from_country", "to_country", *LEG_FIELDS, *PASSENGER_FIELDS
     ).distinct()
@@ -260,8 +259,8 @@ def country_flow_matrix(spark: SparkSession, data_dir: str, **params) -> DataFra
     groups = legs.select(*LEG_FIELDS, *PASSENGER_FIELDS).distinct().groupBy(*LEG_FIELDS).agg(
         F.count(F.lit(1)).alias("n")
     )
-    mapped = _map_country(groups, ctx.lookup_broadcast, "origin", "origin_country")
-    mapped = _map_country(mapped, ctx.lookup_broadcast, "destination", "destination_country")
+    mapped = _map_country(groups, ctx.lookup, "origin", "origin_country")
+    mapped = _map_country(mapped, ctx.lookup, "destination", "destination_country")
     return mapped.groupBy("origin_country", "destination_country").agg(
         F.sum("n").alias("n_passengers"), F.count(F.lit(1)).alias("n_leg_groups")
     )
@@ -292,7 +291,7 @@ def _latest(ctx: DemandContext) -> DataFrame:
 def cancellation_rate_by_route(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Share of passengers whose latest status is cancelled, per home route."""
     ctx = _ctx(spark, data_dir, **params)
-    home = bounded_broadcast(ctx.home_airports.select(F.col("iata").alias("origin")))
+    home = ctx.home_airports.select(F.col("iata").alias("origin"))
     rows = _latest(ctx).where(F.col("airline") == F.lit(ctx.params.carrier)).join(home, "origin", "left_semi")
     return rows.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("n_pairs"),

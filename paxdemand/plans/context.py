@@ -2,7 +2,7 @@
 
 ``DemandContext`` builds each intermediate DataFrame once per job (as a lazy
 plan, not a cache) so that several outputs of one job share their
-definitions and the bounded-size checks run once.
+definitions and the home codes are read once.
 """
 
 from __future__ import annotations
@@ -13,12 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdemand.functions.strict_json import enable_duplicate_keys
-from paxdemand.operators.airports import (
-    BROADCAST_ROW_LIMIT,
-    HOME_LITERAL_LIMIT,
-    airport_lookup,
-    home_airports,
-)
+from paxdemand.operators.airports import airport_lookup, home_airports
 from paxdemand.operators.ingest import parse_event_lines, valid_events
 from paxdemand.operators.legs import (
     ReportParams,
@@ -51,10 +46,9 @@ class DemandContext:
 
     def with_events(self, events: DataFrame) -> "DemandContext":
         """A context over other feed lines that shares this one's airport
-        lookup, broadcast side and home codes (computed at most once)."""
+        lookup and home codes (computed at most once)."""
         other = DemandContext(self.spark, self.data_dir, self.params, events=events, airports=self._airports)
-        for name in ("airports", "lookup", "lookup_with_position", "lookup_counts", "lookup_broadcast",
-                     "home_codes", "home_airports"):
+        for name in ("airports", "lookup", "lookup_with_position", "home_codes", "home_airports"):
             if name not in self.__dict__:
                 getattr(self, name)
             other.__dict__[name] = self.__dict__[name]
@@ -85,25 +79,8 @@ class DemandContext:
         return airport_lookup(self.airports, with_position=True)
 
     @cached_property
-    def lookup_counts(self) -> tuple[int, int]:
-        """(codes in the lookup, codes in the home country), in one job."""
-        row = self.lookup.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("country") == F.lit(self.params.home_country)).alias("n_home"),
-        ).first()
-        return int(row["n"]), int(row["n_home"])
-
-    @cached_property
-    def lookup_broadcast(self) -> DataFrame:
-        """The lookup, hinted for broadcast when its counted size is within the bound."""
-        lk = self.lookup.select("iata", "country", "tz")
-        return F.broadcast(lk) if self.lookup_counts[0] <= BROADCAST_ROW_LIMIT else lk
-
-    @cached_property
-    def home_codes(self) -> list[str] | None:
-        """Home airport codes as a literal list, or None beyond the bound."""
-        if self.lookup_counts[1] > HOME_LITERAL_LIMIT:
-            return None
+    def home_codes(self) -> list[str]:
+        """The airport codes of the home country."""
         return sorted(r["iata"] for r in self.home_airports.collect())
 
     @cached_property
@@ -112,14 +89,14 @@ class DemandContext:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return eligible_lines(self.valid, self.home_codes, self.params, self.home_airports)
+        return eligible_lines(self.valid, self.home_codes, self.params)
 
     @cached_property
     def home_legs(self) -> DataFrame:
-        return home_legs(self.eligible, self.home_codes, self.params, self.home_airports)
+        return home_legs(self.eligible, self.home_codes, self.params)
 
     def calendar(self, df: DataFrame) -> DataFrame:
-        return add_calendar(df, self.lookup, self.params, broadcast_lookup=self.lookup_broadcast)
+        return add_calendar(df, self.lookup, self.params)
 
     @cached_property
     def home_leg_table(self) -> DataFrame:

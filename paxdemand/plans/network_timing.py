@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxdemand.functions.times import epoch_micros
-from paxdemand.operators.airports import bounded_broadcast
 from paxdemand.operators.ingest import LEG_FIELDS
 from paxdemand.operators.legs import ReportParams
 from paxdemand.operators.records import FLIGHT_FIELDS
@@ -38,7 +37,7 @@ def hub_connection_times(spark: SparkSession, data_dir: str, max_gap_hours: floa
     pairs = ctx.valid.select(
         F.explode(transfer_pairs(F.col("flights"), ctx.params.carrier, max_gap_hours)).alias("t")
     )
-    hubs = bounded_broadcast(ctx.home_airports.select(F.col("iata").alias("_hub")))
+    hubs = ctx.home_airports.select(F.col("iata").alias("_hub"))
     pairs = pairs.join(hubs, F.col("t.onward.origin") == F.col("_hub"), "left_semi")
     distinct = pairs.select(
         *[F.col(f"t.inbound.{c}").alias(f"in_{c}") for c in FLIGHT_FIELDS],

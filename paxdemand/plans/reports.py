@@ -1,9 +1,8 @@
 """The destination report and its building blocks as complete jobs.
 
 Each function takes ``(spark, data_dir, **params)`` and returns a DataFrame.
-Building it runs only two small jobs on the airport table (its size, for the
-broadcast bound, and the home-country codes); the feed is read when the
-caller acts on the result.  ``params`` are the fields of ``ReportParams``
+Building it runs only one small job on the airport table, for the home-country
+codes; the feed is read when the caller acts on the result.  ``params`` are the fields of ``ReportParams``
 (carrier, home_country, start, end, ...).
 """
 

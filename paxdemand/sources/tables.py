@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Columns of the raw feed table, in order.
@@ -73,23 +73,54 @@ def read_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "itineraries")
 
 
+def raw_lines(reader, path: str) -> DataFrame:
+    """Text lines with the file, the split and the landing time each comes from.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``; ``path`` a file, a glob
+    or a folder with its subfolders.
+    """
+    lines = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_id``, the position over all files in order of their names, and
+    ``line_number``, the position in the file; both start at 1.
+
+    A split's lines follow each other in one task, so a line's place in its split
+    plus the lines of the splits before it is its position. Only one row per
+    split is shuffled, never the lines.
+    """
+    placed = lines.withColumn("_at", F.monotonically_increasing_id())
+    split = ["file_name", "split_start"]
+    sizes = placed.groupBy(*split).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        *split, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_all"),
+        F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_file"),
+    )
+    place = F.col("_at") - F.col("_first") + 1
+    return placed.join(starts, split).select(
+        *[c for c in lines.columns if c != "split_start"],
+        (place + F.col("_all")).alias("line_id"), (place + F.col("_file")).alias("line_number"),
+    )
+
+
 def read_event_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read landing files of JSON lines (a file, folder or glob) as a feed table.
+    """Read landing files of JSON lines (a file, a glob, or a folder with its subfolders) as a feed table.
 
     Each text line becomes one row shaped like ``booking_events``:
     ``file_name`` is the landing file, ``received_at`` its modification time,
     ``record_key`` is unknown (null) and ``line_id`` orders lines by file and
     position.  Lines are kept byte for byte; validation happens in ingest.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    return raw.select(
-        # Unique, increasing within a partition; stable for a given file listing.
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.lit(None).cast("string").alias("record_key"),
-        F.col("value"),
-    )
+    return number_lines(raw_lines(spark.read, path)).withColumn("record_key", F.lit(None).cast("string")).select(*EVENT_LINE_COLUMNS)
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
