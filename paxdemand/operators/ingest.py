@@ -21,6 +21,8 @@ no shuffle, so ingest scales with the number of input splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,21 +137,21 @@ def valid_events(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_valid").drop("is_valid")
 
 
-def bookings(parsed: DataFrame) -> DataFrame:
-    """The typed bookings table: one row per valid line, replays included."""
+def bookings(parsed: DataFrame, key: Sequence[str] = ("line_id",)) -> DataFrame:
+    """The typed bookings table: one row per valid line, replays included; ``key`` names the line."""
     legs = F.transform(F.col("flights"), lambda x: F.struct(*[x[c].alias(c) for c in LEG_FIELDS]))
     return parsed.where("is_valid").select(
-        "line_id", "event_timestamp", "passengers", legs.alias("flights")
+        *key, "event_timestamp", "passengers", legs.alias("flights")
     )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame, key: Sequence[str] = ("line_id",)) -> DataFrame:
     """Quarantine: every line ingest does not accept, unchanged.
 
     Valid and rejected lines partition the input exactly, because
     ``is_valid`` is never null.
     """
-    return parsed.where(~F.col("is_valid")).select("line_id", "value")
+    return parsed.where(~F.col("is_valid")).select(*key, "value")
 
 
 def landing_file_summary(parsed: DataFrame) -> DataFrame:

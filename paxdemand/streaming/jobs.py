@@ -16,11 +16,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paxdemand.functions.strict_json import enable_duplicate_keys
 from paxdemand.functions.times import utc_instant
@@ -28,10 +26,9 @@ from paxdemand.operators import ingest
 from paxdemand.operators.legs import ReportParams
 from paxdemand.operators.records import current_state, record_snapshots, STATE_COLUMNS
 from paxdemand.plans.analytics import top_country_per_date
-from paxdemand.streaming import replay_state
+from paxdemand.sources.tables import number_lines
 from paxdemand.streaming.incremental import LegMetricsStore
-from paxdemand.streaming.tables import read_before, read_version, upsert_version, write_batch, write_version
-
+from paxdemand.streaming.tables import read_batches, read_before, read_version, upsert_version, write_batch, write_version
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -61,6 +58,27 @@ def start_booking_ingest(spark: SparkSession, lines: DataFrame, out_root: str, c
     return _start(lines, handle, checkpoint, trigger_once)
 
 
+def start_landing_ingest(spark: SparkSession, lines: DataFrame, landing_path: str, out_root: str, checkpoint: str,
+                         trigger_once: bool = True) -> StreamingQuery:
+    """Ingest raw files as they land (``source.read_landing_stream``), keeping each line's place.
+
+    Writes ``<out_root>/bookings`` and ``<out_root>/quarantine``, both with
+    ``file_name`` (below ``landing_path``) and ``line_number`` from 1. Every file
+    belongs to one batch, so a restart neither loses nor repeats a line.
+    """
+    enable_duplicate_keys(spark)
+    place = ["file_name", "line_number"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        below = F.substring_index("file_name", landing_path.rstrip("/") + "/", -1)
+        parsed = ingest.parse_event_lines(number_lines(batch).select(below.alias("file_name"), "line_number", "value")).persist()
+        write_batch(ingest.bookings(parsed, place), os.path.join(out_root, "bookings"), batch_id)
+        write_batch(ingest.rejected_lines(parsed, place), os.path.join(out_root, "quarantine"), batch_id)
+        parsed.unpersist()
+
+    return _start(lines, handle, checkpoint, trigger_once)
+
+
 # ------------------------------------------------------------------ record state
 
 def apply_record_batch(spark: SparkSession, events: DataFrame, state_root: str, batch_id: int) -> DataFrame:
@@ -191,34 +209,37 @@ def start_event_time_windows(spark: SparkSession, lines: DataFrame, root: str, c
 
 # ------------------------------------------------------------------ replay removal
 
-_DEDUP_OUT = "line_id LONG, record_key STRING, received_us LONG"
-_DEDUP_STATE = "last_received_us LONG"
+_SEEN = "digest BINARY, received_at TIMESTAMP, day DATE"
 
 
 def start_replay_dedup(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
-                       trigger_once: bool = True) -> StreamingQuery:
-    """Drop valid lines whose exact text arrived at most seven days earlier.
+                       days: int = 7, trigger_once: bool = True) -> StreamingQuery:
+    """Drop valid lines whose exact text arrived at most ``days`` days earlier.
 
-    Grouped by the SHA-256 of the line text with per-text state holding the
-    last arrival; the watermark on ``received_at`` bounds the state to seven
-    days of arrivals.  Kept lines are appended per batch.
+    The stream comes in order of ``line_id``. Kept lines are appended to
+    ``<root>/kept``. ``<root>/seen`` remembers the digest and arrival of every
+    valid line by day of arrival, and a batch reads only the days that can hold a
+    copy of its lines; older days may be deleted. A line counts however late it lands.
     """
     enable_duplicate_keys(spark)
-    cloudpickle.register_pickle_by_value(replay_state)
-    valid = ingest.valid_events(ingest.parse_event_lines(lines)).select(
-        "line_id", "record_key", "received_at", F.sha2("value", 256).alias("digest"),
-        F.unix_micros("received_at").alias("received_us"),
-    )
-    kept = (
-        valid.withWatermark("received_at", "1 hour")
-        .groupBy("digest")
-        .applyInPandasWithState(
-            replay_state.drop_recent_copies, _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-        .select("line_id", "record_key", F.timestamp_micros("received_us").alias("received_at"))
-    )
+    kept_root, seen_root = os.path.join(root, "kept"), os.path.join(root, "seen")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
+        fresh = ingest.valid_events(ingest.parse_event_lines(batch)).select(
+            "line_id", "record_key", "received_at", F.unhex(F.sha2("value", 256)).alias("digest"),
+            F.to_date("received_at").alias("day"),
+        ).persist()
+        first, last = fresh.agg(F.min("day"), F.max("day")).first()
+        remembered = read_batches(spark, seen_root, _SEEN, below=batch_id).where(
+            F.col("day").between(F.date_sub(F.lit(first).cast("date"), days), F.lit(last).cast("date"))
+        )
+        arrivals = remembered.groupBy("digest").agg(F.max("received_at").alias("stored"))
+        earlier = Window.partitionBy("digest").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+        copies = fresh.withColumn("in_batch", F.max("received_at").over(earlier)).join(arrivals, "digest", "left")
+        previous = F.greatest("in_batch", "stored")
+        new = previous.isNull() | (F.col("received_at") > previous + F.make_dt_interval(F.lit(days)))
+        write_batch(copies.where(new).select("line_id", "record_key", "received_at"), kept_root, batch_id)
+        write_batch(fresh.select("digest", "received_at", "day"), seen_root, batch_id, ["day"])
+        fresh.unpersist()
 
-    return _start(kept, handle, checkpoint, trigger_once)
+    return _start(lines, handle, checkpoint, trigger_once)
