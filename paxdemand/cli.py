@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "unknown_airport_codes": feed.unknown_airport_codes,
     "passenger_latest_status": feed.passenger_latest_status,
     "status_transitions": feed.status_transitions,
+    "record_churn_by_status": feed.record_churn_by_status,
     # Airports and itineraries
     "load_airport_lookup": feed.load_airport_lookup,
     "airport_quality_issues": feed.airport_quality_issues,
@@ -74,6 +75,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "booking_lead_time_stats": analytics.booking_lead_time_stats,
     "lead_time_quantiles": analytics.lead_time_quantiles,
     "codeshare_legs": analytics.codeshare_legs,
+    "conflicting_passenger_details": analytics.conflicting_passenger_details,
+    "new_route_candidates": analytics.new_route_candidates,
     "trip_destination_report": analytics.trip_destination_report,
     "hub_transfer_passengers": analytics.hub_transfer_passengers,
     "country_flow_matrix": analytics.country_flow_matrix,
@@ -102,7 +105,8 @@ TABLES = {
     "ingest_bookings", "rejected_event_lines", "replayed_line_removal", "late_events", "record_history", "group_bookings",
     "eligible_bookings", "confirmed_bookings", "home_leg_table", "unique_leg_passengers", "leg_metrics",
     "passenger_latest_status", "itineraries_before", "itineraries_on_route", "route_booking_index",
-    "route_bookings_exploded", "flight_loads", "frequent_travellers", "cancellation_propensity",
+    "route_bookings_exploded", "flight_loads", "frequent_travellers", "cancellation_propensity", "record_churn_by_status",
+    "conflicting_passenger_details",
 }
 
 

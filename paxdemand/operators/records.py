@@ -12,6 +12,8 @@ is split into day buckets before any window orders it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,12 +134,12 @@ def _same_flight(a: Column, b: Column) -> Column:
     return cond
 
 
-def flight_passenger_rows(valid: DataFrame) -> DataFrame:
+def flight_passenger_rows(valid: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per (line, flight, uci) pair the line carries.
 
     Deduplicated inside each line with array lambdas (no shuffle): a flight
     listed twice keeps its later leg in sorted order, a uci listed twice its
-    first listing.  Each row carries the line's ordering key.
+    first listing.  Each row carries the line's ordering key and its ``extra`` columns.
     """
     flights = F.col("flights")
     n_legs = F.size(flights)
@@ -151,10 +153,10 @@ def flight_passenger_rows(valid: DataFrame) -> DataFrame:
         pax,
         lambda p, i: ~F.exists(F.slice(pax, 1, i), lambda q: q["uci"].eqNullSafe(p["uci"])),
     )
-    legs = valid.select("line_id", "event_timestamp", first_pax.alias("pax"), F.explode(last_legs).alias("leg"))
-    rows = legs.select("line_id", "event_timestamp", "leg", F.explode("pax").alias("p"))
+    legs = valid.select("line_id", "event_timestamp", *extra, first_pax.alias("pax"), F.explode(last_legs).alias("leg"))
+    rows = legs.select("line_id", "event_timestamp", *extra, "leg", F.explode("pax").alias("p"))
     return rows.select(
-        "line_id", "event_timestamp",
+        "line_id", "event_timestamp", *extra,
         *[F.col(f"leg.{c}").alias(c) for c in FLIGHT_FIELDS],
         F.col("leg.status").alias("status"),
         F.col("p.uci").alias("uci"),
@@ -164,12 +166,14 @@ def flight_passenger_rows(valid: DataFrame) -> DataFrame:
     )
 
 
-def passenger_latest_status(valid: DataFrame, airline_field: str = "airline") -> DataFrame:
+def passenger_latest_status(valid: DataFrame, airline_field: str = "airline", mark: str | None = None) -> DataFrame:
     """Latest status of every passenger on every flight.
 
     The latest line is the greatest (event_timestamp, line_id); within it the
     later leg of a repeated flight wins, and the passenger's first listing
     gives category, age and weight.  ``n_lines`` counts lines with the pair.
+    ``mark`` names a boolean column of ``valid``; it is then returned too, true
+    for pairs that a marked line carries.
 
     Pairs are made unique per line before any shuffle, so the whole
     reduction is one aggregation of ``max_by`` and ``count``: both combine
@@ -182,12 +186,13 @@ def passenger_latest_status(valid: DataFrame, airline_field: str = "airline") ->
             "flights",
             F.transform("flights", lambda x: x.withField("airline", x[airline_field])),
         )
-    rows = flight_passenger_rows(src)
+    rows = flight_passenger_rows(src, [mark] if mark else [])
     order = F.struct("event_timestamp", "line_id")
     value = F.struct("status", "category", "age", "weight")
     latest = rows.groupBy(*FLIGHT_FIELDS, "uci").agg(
         F.max_by(value, order).alias("v"),
         F.count(F.lit(1)).alias("n_lines"),
+        *([F.max(mark).alias(mark)] if mark else []),
     )
     return latest.select(
         *FLIGHT_FIELDS, "uci",
@@ -196,49 +201,62 @@ def passenger_latest_status(valid: DataFrame, airline_field: str = "airline") ->
         F.col("v.age").alias("age"),
         F.col("v.weight").alias("weight"),
         "n_lines",
+        *([mark] if mark else []),
     )
 
 
-def status_transitions(valid: DataFrame) -> DataFrame:
-    """Counts of status changes between consecutive events of a record's flight.
-
-    A flight's status on a line is that of its first leg in sorted order.
-    Consecutive lines (by event time text, then line id) whose statuses
-    differ make one transition.
-
-    Skew: one record (a block booking) can hold a large share of the feed,
-    so a (record, flight) history is not ordered in one window partition.
-    It is cut into day buckets of event time (a prefix of the ordering key,
-    so bucket order is time order).  Transitions inside a bucket come from a
-    window per bucket; transitions across buckets from a second, small
-    window over each bucket's first and last status.  The sum is exact.
+def flight_statuses(valid: DataFrame) -> DataFrame:
+    """Where the status of a record's flight changes, from one line to the next.
+
+    A flight's status on a line is that of its first leg in sorted order; lines
+    go by event time text, then line id. Returns ``record_key``, the flight,
+    ``event_timestamp``, ``status`` and ``previous``, the status on the line
+    before. Every change has a row; other lines may have one, and every flight
+    has at least one.
+
+    One record (a block booking) can hold a large share of the feed, so its
+    history isn't ordered in one task: a first window orders each day, a second
+    one only the first and last line of each day. The feed is read once.
     """
-    keyed = valid.where(F.col("record_key").isNotNull()).select(
+    legs = valid.where(F.col("record_key").isNotNull()).select(
         "record_key", "line_id", "event_timestamp", F.posexplode("flights").alias("pos", "leg")
     )
-    flat = keyed.select(
-        "record_key", "line_id", "event_timestamp", "pos", "leg.status",
-        *[F.col(f"leg.{c}").alias(c) for c in FLIGHT_FIELDS],
-    )
     group = ["record_key", *FLIGHT_FIELDS]
-    per_line = flat.groupBy(*group, "line_id", "event_timestamp").agg(
-        F.min_by(F.col("status"), F.col("pos")).alias("status")
-    ).withColumn("bucket", F.substring("event_timestamp", 1, 10))
-    order = F.struct("event_timestamp", "line_id")
-
-    inside = per_line.select(
-        "status",
-        F.lag("status").over(Window.partitionBy(*group, "bucket").orderBy("event_timestamp", "line_id")).alias("prev"),
+    flat = legs.select(
+        "record_key", "line_id", "event_timestamp", "pos", "leg.status", *[F.col(f"leg.{c}").alias(c) for c in FLIGHT_FIELDS]
     )
-    ends = per_line.groupBy(*group, "bucket").agg(
-        F.min_by("status", order).alias("first"), F.max_by("status", order).alias("last")
+    lines = flat.groupBy(*group, "line_id", "event_timestamp").agg(F.min_by("status", "pos").alias("status"))
+    lines = lines.withColumn("bucket", F.substring("event_timestamp", 1, 10))
+    order = ["event_timestamp", "line_id"]
+    in_day = Window.partitionBy(*group, "bucket").orderBy(*order)
+    seen = lines.select("*", F.lag("status").over(in_day).alias("before"), F.lead("line_id").over(in_day).isNull().alias("ends"))
+    edge = F.col("before").isNull() | F.col("ends")
+    across = Window.partitionBy(*group, F.when(~edge, F.col("bucket"))).orderBy(*order)
+    return seen.where(edge | (F.col("before") != F.col("status"))).select(
+        *group, "event_timestamp", "status", F.coalesce("before", F.lag("status").over(across)).alias("previous")
     )
-    across = ends.select(
-        F.col("first").alias("status"),
-        F.lag("last").over(Window.partitionBy(*group).orderBy("bucket")).alias("prev"),
+
+
+def status_transitions(valid: DataFrame) -> DataFrame:
+    """Counts of status changes between consecutive events of a record's flight."""
+    changed = flight_statuses(valid).where(F.col("previous") != F.col("status"))
+    return changed.groupBy(F.col("previous").alias("from_status"), F.col("status").alias("to_status")).agg(F.count("*").alias("n"))
+
+
+def record_churn(valid: DataFrame) -> DataFrame:
+    """Per record, how often its flights switch status before they depart.
+
+    A switch counts when both the event time and the departure are UTC instants.
+    Records without a switch have zeros.
+    """
+    early = utc_instant(F.col("event_timestamp")) < utc_instant(F.col("departure_date"))
+    switch = F.coalesce((F.col("previous") != F.col("status")) & early, F.lit(False))
+    flights = flight_statuses(valid).groupBy("record_key", *FLIGHT_FIELDS).agg(
+        F.count_if(switch).alias("n"),
+        F.count_if(switch & (F.col("status") == "CONFIRMED")).alias("confirmed"),
+        F.count_if(switch & (F.col("status") == "CANCELLED")).alias("cancelled"),
     )
-    pairs = inside.unionByName(across)
-    changed = pairs.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("status")))
-    return changed.groupBy(F.col("prev").alias("from_status"), F.col("status").alias("to_status")).agg(
-        F.count(F.lit(1)).alias("n")
+    return flights.groupBy("record_key").agg(
+        F.count("*").alias("n_flights"), F.count_if(F.col("n") > 0).alias("n_switched_flights"), F.sum("n").alias("n_switches"),
+        F.sum("confirmed").alias("n_to_confirmed"), F.sum("cancelled").alias("n_to_cancelled"),
     )

@@ -15,13 +15,14 @@ from paxdemand.functions.times import epoch_micros
 DAY_MICROS = 24 * 3600 * 1_000_000
 
 
-def trip_end_destination(flights: Column, start_index: Column, max_gap_hours: float = 24.0) -> Column:
+def trip_end_destination(flights: Column, start_index: Column, max_gap_hours: float = 24.0,
+                         min_gap_hours: float | None = None) -> Column:
     """Destination of the last leg of the connecting trip that starts at
     ``start_index`` (0-based) of ``flights``.
 
     The trip continues with the next leg while that leg's origin equals the
     current destination and it departs at most ``max_gap_hours`` after the
-    current arrival; otherwise it ends.
+    current arrival (and at least ``min_gap_hours``, if given); otherwise it ends.
     """
     gap = F.lit(int(max_gap_hours * 3600 * 1_000_000))
     first = F.get(flights, start_index)
@@ -40,6 +41,7 @@ def trip_end_destination(flights: Column, start_index: Column, max_gap_hours: fl
             & acc["arr"].isNotNull()
             & dep.isNotNull()
             & (dep <= acc["arr"] + gap)
+            & (F.lit(True) if min_gap_hours is None else dep >= acc["arr"] + int(min_gap_hours * 3600 * 1_000_000))
         )
         goes_on = F.coalesce(goes_on, F.lit(False))
         return F.when(

@@ -15,12 +15,12 @@ from paxdemand.functions.geo import haversine_km
 from paxdemand.functions.times import epoch_micros
 from paxdemand.operators.ingest import LEG_FIELDS, PASSENGER_FIELDS
 from paxdemand.operators.lineage import cut_lineage
-from paxdemand.operators.legs import UNKNOWN_COUNTRY, ReportParams, distinct_leg_passengers
+from paxdemand.operators.legs import UNKNOWN_COUNTRY, ReportParams, distinct_leg_passengers, in_period, is_eligible, is_home_leg
 from paxdemand.operators.records import FLIGHT_FIELDS, passenger_latest_status
 from paxdemand.operators.report import order_report
 from paxdemand.operators.trips import transfer_pairs, trip_end_destination
 from paxdemand.plans.context import DemandContext
-from paxdemand.plans.reports import destination_report
+from paxdemand.plans.reports import destination_report, unique_leg_passengers
 
 WEEKDAYS = ["MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY"]
 
@@ -324,19 +324,31 @@ def frequent_travellers(spark: SparkSession, data_dir: str, min_flights: int = 3
 
 
 def _latest_status_report(ctx: DemandContext, confirmed) -> DataFrame:
-    flights = (
-        ctx.home_leg_table.where(F.col("local_departure").isNotNull())
-        .select(*FLIGHT_FIELDS, "country", "season", "weekday")
-        .dropDuplicates(FLIGHT_FIELDS)
+    """Confirmed passengers of the flights that are home legs of an eligible line.
+
+    Eligible lines are marked before the latest statuses are taken, so the feed
+    is read once; calendar and country are looked up once per flight.
+    """
+    params = ctx.params
+    marked = ctx.valid.withColumn("eligible", is_eligible(ctx.home_codes, params))
+    rows = passenger_latest_status(marked, params.airline_field, "eligible")
+    leg = F.struct(F.col("airline").alias(params.airline_field), "origin", "departure_date")
+    home = is_home_leg(leg, ctx.home_codes, params)
+    rows = rows.where(home & in_period(leg, params) if params.period_scope == "leg" else home)
+    counts = confirmed(F.col("status"))
+    weight, age = F.when(counts, F.col("weight").cast("bigint")), F.when(counts, F.col("age").cast("bigint"))
+    flights = rows.groupBy(*FLIGHT_FIELDS).agg(
+        F.max("eligible").alias("eligible"),
+        F.count_if(counts).alias("n"),
+        F.count_if(counts & (F.col("category") == "ADT")).alias("adults"),
+        F.count_if(counts & (F.col("category") == "CHD")).alias("children"),
+        F.sum(weight).alias("weight"), F.sum(age).alias("age"), F.count(age).alias("n_age"),
     )
-    rows = _latest(ctx).where(confirmed(F.col("status")))
-    counted = rows.join(flights, FLIGHT_FIELDS, "inner")
-    return counted.groupBy("country", "season", "weekday").agg(
-        F.count(F.lit(1)).alias("n_passengers"),
-        F.count_if(F.col("category") == F.lit("ADT")).alias("adults"),
-        F.count_if(F.col("category") == F.lit("CHD")).alias("children"),
-        F.avg(F.col("weight").cast("double")).alias("avg_weight"),
-        F.avg(F.col("age").cast("double")).alias("avg_age"),
+    timed = ctx.calendar(flights.where("eligible and n > 0")).where("local_departure is not null")
+    return timed.groupBy("country", "season", "weekday").agg(
+        F.sum("n").alias("n_passengers"), F.sum("adults").alias("adults"), F.sum("children").alias("children"),
+        (F.sum("weight") / F.sum("n")).alias("avg_weight"),
+        (F.sum("age") / F.nullif(F.sum("n_age"), F.lit(0))).alias("avg_age"),
     )
 
 
@@ -361,3 +373,36 @@ def destination_report_documented(spark: SparkSession, data_dir: str, **params)
     ctx = _ctx(spark, data_dir, **settings)
     out = _latest_status_report(ctx, lambda s: F.lower(s) == F.lit("confirmed"))
     return order_report(out)
+
+
+def conflicting_passenger_details(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Passengers that the report counts more than once on a leg, as their type, age or weight changed."""
+    people = unique_leg_passengers(spark, data_dir, **params).groupBy("uci").agg(
+        F.count("*").alias("n_counted"),
+        F.count_distinct(F.struct(*LEG_FIELDS)).alias("n_legs"),
+        *[F.size(F.collect_set(F.struct(c))).cast("long").alias(n) for c, n in
+          (("category", "n_categories"), ("age", "n_ages"), ("weight", "n_weights"))],
+    )
+    surplus = F.col("n_counted") - F.col("n_legs")
+    return people.where(surplus > 0).select("uci", "n_counted", "n_legs", surplus.alias("n_surplus"), "n_categories", "n_ages", "n_weights")
+
+
+def new_route_candidates(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Foreign airports that passengers from the home country reach only by connecting, most passengers first.
+
+    A trip goes on with the next leg when that leaves from where the passenger
+    is, 0 to 24 hours after arrival.
+    """
+    ctx = _ctx(spark, data_dir, **params)
+    end = trip_end_destination(F.col("flights"), F.col("leg_index"), min_gap_hours=0)
+    uses = F.array(
+        F.struct(end.alias("airport"), F.lit(False).alias("direct"), F.col("passengers.uci").alias("people")),
+        F.struct(F.col("destination").alias("airport"), F.lit(True).alias("direct"), F.array().cast("array<string>").alias("people")),
+    )
+    rows = ctx.home_legs.select("origin", "departure_date", F.explode(uses).alias("use")).select(
+        "use.airport", "use.direct", "origin", "departure_date", F.explode_outer("use.people").alias("uci")
+    )
+    reached = rows.distinct().groupBy("airport").agg(F.max("direct").alias("direct"), F.count("uci").alias("n_passengers"))
+    known = ctx.lookup.where(~F.col("country").eqNullSafe(F.lit(ctx.params.home_country)))
+    found = reached.where("not direct").join(known, F.col("airport") == F.col("iata"))
+    return found.select("airport", "country", "n_passengers").orderBy(F.desc("n_passengers"), "airport")

@@ -107,3 +107,8 @@ def passenger_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of status changes between consecutive events of a flight."""
     return records.status_transitions(_ctx(spark, data_dir).valid)
+
+
+def record_churn_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booking record, how often its flights switch status before departure."""
+    return records.record_churn(_ctx(spark, data_dir).valid)

@@ -1,12 +1,10 @@
 """Forecasting and scoring built on the report's data.
 
 * ``demand_forecast_by_country`` -- next month's passengers per destination
-  country: the exponentially weighted level of its monthly history, with
-  the recent least-squares trend alongside.
+  country: the recent level of its monthly history times the season's share.
 * ``cancellation_propensity`` -- probability that a passenger's latest
-  status on a flight ends cancelled, from smoothed cancellation rates of
-  comparable passenger-flights (same route and airline, same passenger type,
-  similar booking activity), leaving the scored pair itself out.
+  status on a flight ends cancelled, from the cancellation rates of comparable
+  passengers on flights of earlier months.
 
 Both are aggregations and joins on Spark; the driver sees no rows.
 """
@@ -23,10 +21,11 @@ from paxdemand.plans.context import DemandContext
 
 
 def monthly_history(metrics: DataFrame) -> DataFrame:
-    """Passengers per (country, month index) with missing months as 0.
+    """Passengers per (country, month index) of full months, with missing months as 0.
 
     ``month_index`` counts months since year 0; each country's series runs
-    from its first month to the last month of the whole history.
+    from its first month to the month before the newest one of the whole history,
+    which the feed may cut short.
     """
     monthly = metrics.groupBy(
         "country",
@@ -36,8 +35,9 @@ def monthly_history(metrics: DataFrame) -> DataFrame:
     # checkpointed (it is small) and its last month read as one scalar.
     monthly = cut_lineage(monthly)
     last = monthly.agg(F.max("month_index")).first()[0]
+    monthly = monthly.where(F.col("month_index") < last)
     spans = monthly.groupBy("country").agg(
-        F.min("month_index").alias("first_index"), F.lit(last).alias("last_index")
+        F.min("month_index").alias("first_index"), (F.lit(last) - 1).cast("int").alias("last_index")
     )
     grid = spans.select("country", F.explode(F.sequence("first_index", "last_index")).alias("month_index"))
     # Country may be null (an airport without one): match it null-safely.
@@ -52,13 +52,18 @@ def trend_forecast(history: DataFrame, window_months: int = 12, alpha: float = 0
     """Next month's passengers per country.
 
     ``forecast_passengers`` is the exponentially weighted level of the whole
-    series: month t counts with weight (1 - alpha)^(last - t), normalised.
-    Monthly counts per country are small and noisy, and a smoothed level
-    forecasts them more reliably than extrapolating a line.  The least-squares
-    slope over the last ``window_months`` months is reported as
-    ``trend_per_month`` to show the direction of demand.  Every term is an
-    aggregate over the country's rows, so the fit is one grouped pass.
+    series without its season, times the season of the next month: month t counts
+    with weight (1 - alpha)^(last - t). A season is the mean of all countries'
+    passengers in that month of the year against the mean month, with one mean
+    month added so that a short history stays near 1. The least-squares slope over
+    the last ``window_months`` months is reported as ``trend_per_month``.
     """
+    totals = history.groupBy("month_index").agg(F.sum("n_passengers").alias("total"))
+    mean = F.avg("total").over(Window.partitionBy())
+    seasons = totals.select((F.col("month_index") % 12).alias("month"), "total", mean.alias("mean")).groupBy("month").agg(
+        ((F.sum("total") + F.max("mean")) / (F.max("mean") * (F.count("*") + 1))).alias("season")
+    )
+    history = history.withColumn("month", F.col("month_index") % 12).join(F.broadcast(seasons), "month")
     last = F.max("month_index").over(Window.partitionBy("country"))
     aged = history.withColumn("_age", last - F.col("month_index"))
     weight = F.pow(F.lit(1.0 - alpha), F.col("_age"))
@@ -66,7 +71,7 @@ def trend_forecast(history: DataFrame, window_months: int = 12, alpha: float = 0
     fit = aged.groupBy("country").agg(
         F.max("month_index").alias("last_index"),
         F.count(F.lit(1)).alias("n_history_months"),
-        (F.sum(weight * F.col("n_passengers")) / F.sum(weight)).alias("level"),
+        (F.sum(weight * F.col("n_passengers") / F.col("season")) / F.sum(weight)).alias("level"),
         F.regr_slope(
             F.when(recent, F.col("n_passengers")), F.when(recent, F.col("month_index"))
         ).alias("slope"),
@@ -74,13 +79,15 @@ def trend_forecast(history: DataFrame, window_months: int = 12, alpha: float = 0
     )
     nxt = F.col("last_index") + 1
     month_text = F.format_string("%04d-%02d", F.floor(nxt / 12).cast("int"), (nxt % 12 + 1).cast("int"))
+    following = F.broadcast(seasons.select(F.col("month").alias("next_month"), "season"))
+    fit = fit.join(following, nxt % 12 == F.col("next_month"), "left")
     return fit.select(
         "country",
         month_text.alias("forecast_month"),
         "n_history_months",
         F.col("last_month_passengers").cast("bigint").alias("last_month_passengers"),
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("trend_per_month"),
-        F.greatest(F.col("level"), F.lit(0.0)).alias("forecast_passengers"),
+        (F.col("level") * F.coalesce("season", F.lit(1.0))).alias("forecast_passengers"),
     )
 
 
@@ -95,34 +102,42 @@ def _activity_band(n_lines: F.Column) -> F.Column:
     return F.when(n_lines <= 1, F.lit("1")).when(n_lines <= 3, F.lit("2-3")).otherwise(F.lit("4+"))
 
 
-def cancellation_scores(latest: DataFrame, prior_weight: float = 10.0) -> DataFrame:
-    """Leave-one-out smoothed cancellation rate per passenger-flight.
+def cancellation_scores(latest: DataFrame, prior_weight: float = 50.0) -> DataFrame:
+    """Smoothed cancellation rate of comparable passengers on flights of earlier months.
 
-    Segment: (airline, origin, destination, category, activity band of
-    ``n_lines``).  Score = (cancelled in segment - own outcome + w * p0) /
-    (pairs in segment - 1 + w), where p0 is the overall rate of the route's
-    airline.  Leaving the pair out means a pair's own status never scores
-    itself; w pulls small segments toward the broader rate.
+    Comparable are pairs of the same activity band of ``n_lines``, airline, route
+    and passenger type. Their rate is drawn towards that of the band, and that
+    towards the rate of all, each as if ``prior_weight`` more pairs had it; without
+    any earlier flight the score is 0.5. Only months before the flight's own
+    count, so no outcome scores itself or a flight before it. Departures
+    without a month in their text score 0.5 and count in no month.
     """
     rows = latest.select(
         *FLIGHT_FIELDS, "uci", "status", "category",
         _activity_band(F.col("n_lines")).alias("activity"),
+        F.nullif(F.regexp_extract("departure_date", r"^\d{4}-\d\d", 0), F.lit("")).alias("month"),
         (F.col("status") == F.lit("CANCELLED")).cast("int").alias("y"),
     )
-    seg_keys = ["airline", "origin", "destination", "category", "activity"]
-    segs = rows.groupBy(*seg_keys).agg(F.count(F.lit(1)).alias("seg_n"), F.sum("y").alias("seg_y"))
-    base = rows.groupBy("airline").agg(F.count(F.lit(1)).alias("air_n"), F.sum("y").alias("air_y"))
-    scored = rows.join(segs, seg_keys, "left").join(base, "airline", "left")
-    p0 = (F.col("air_y") - F.col("y") + F.lit(0.5)) / (F.col("air_n") - 1 + F.lit(1.0))
-    score = (F.col("seg_y") - F.col("y") + F.lit(prior_weight) * p0) / (F.col("seg_n") - 1 + F.lit(prior_weight))
-    return scored.select(
+    segment = ["airline", "origin", "destination", "category", "activity"]
+    monthly = rows.where("month is not null").groupBy("month", *segment).agg(F.count("*").alias("n"), F.sum("y").alias("y"))
+    score = F.lit(0.5)
+    for level, keys in (("all", []), ("activity", ["activity"]), ("segment", segment)):
+        before = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        sums = monthly.groupBy("month", *keys).agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
+        known = sums.select(
+            "month", *keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(f"{level}_n"),
+            F.coalesce(F.sum("y").over(before), F.lit(0)).alias(f"{level}_y"),
+        )
+        rows = rows.join(known, ["month", *keys], "left")
+        n, y = (F.coalesce(f"{level}_{c}", F.lit(0)) for c in "ny")
+        score = (y + prior_weight * score) / (n + prior_weight)
+    return rows.select(
         *FLIGHT_FIELDS, "uci", "status", "category", "activity",
-        F.col("seg_n").alias("segment_pairs"),
-        score.alias("cancel_probability"),
+        F.coalesce("segment_n", F.lit(0)).alias("segment_pairs"), score.alias("cancel_probability"),
     )
 
 
-def cancellation_propensity(spark: SparkSession, data_dir: str, prior_weight: float = 10.0) -> DataFrame:
+def cancellation_propensity(spark: SparkSession, data_dir: str, prior_weight: float = 50.0) -> DataFrame:
     """Probability that each passenger's latest status on each flight ends cancelled."""
     ctx = DemandContext(spark, data_dir)
     return cancellation_scores(passenger_latest_status(ctx.valid), prior_weight)
