@@ -37,6 +37,11 @@ def utc_instant(text: Column) -> Column:
     return F.when(is_utc_instant_text(text), text.try_cast("timestamp"))
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC date of a TIMESTAMP, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def local_wall_clock(text: Column, zone: Column) -> Column:
     """Wall-clock time in ``zone`` (with daylight saving) of a strict UTC
     instant text; null when the text has another form or the zone is null or unknown."""

@@ -21,7 +21,8 @@ no shuffle, so ingest scales with the number of input splits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ _PASSENGER_SHAPE = "array<struct<uci: variant, passengerType: variant, age: vari
 _PRODUCT_SHAPE = (
     "array<struct<bookingStatus: variant, flight: struct<marketingAirline: variant, "
     "originAirport: variant, destinationAirport: variant, departureDate: variant, "
-    "arrivalDate: variant, operatingAirline: variant>>>"
+    "arrivalDate: variant, operatingAirline: variant, marketingFlightNumber: variant>>>"
 )
 
 
@@ -69,6 +70,7 @@ def _leg(product: Column, position: Column) -> Column:
         json_string(flight["destinationAirport"]).alias("destination"),
         json_string(flight["arrivalDate"]).alias("arrival_date"),
         json_string(flight["operatingAirline"]).alias("operating_airline"),
+        json_string(flight["marketingFlightNumber"]).alias("flight_number"),
     )
 
 
@@ -77,13 +79,15 @@ def _all(arr: Column, pred) -> Column:
     return F.coalesce((F.size(arr) > 0) & F.forall(arr, pred), F.lit(False))
 
 
-def parse_event_lines(events: DataFrame) -> DataFrame:
+def parse_event_lines(events: DataFrame, record_texts: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
     """Parse every feed line once and flag it valid or not.
 
     Keeps the feed columns present on ``events`` and adds ``is_valid``,
     ``event_timestamp``, ``passengers`` (listed order) and ``flights``
     (sorted by departure text, ties in listed order; each leg also carries
-    ``operating_airline``, null when missing or not a string).
+    ``operating_airline`` and ``flight_number``, null when missing or not a string).
+    ``record_texts`` names further columns and the travel record's field that
+    each is read from, null when missing or not a string.
     """
     keep = list(events.columns)
     # Each line is parsed exactly once.  ``explode(array(x))`` yields x
@@ -100,6 +104,7 @@ def parse_event_lines(events: DataFrame) -> DataFrame:
         json_string(obj, "$.timestamp").alias("event_timestamp"),
         passengers.alias("passengers"),
         F.array_sort(legs).alias("legs"),
+        *[json_string(obj, f"{_RECORD}.{field}").alias(name) for name, field in record_texts.items()],
     )
     staged = wrapped.select(*keep, F.explode(F.array(parsed)).alias("_p"))
     p = F.col("_p")
@@ -121,7 +126,7 @@ def parse_event_lines(events: DataFrame) -> DataFrame:
     )
     flights = F.transform(
         p["legs"],
-        lambda x: F.struct(*[x[c].alias(c) for c in LEG_FIELDS], x["operating_airline"].alias("operating_airline")),
+        lambda x: F.struct(*[x[c].alias(c) for c in [*LEG_FIELDS, "operating_airline", "flight_number"]]),
     )
     return staged.select(
         *keep,
@@ -129,6 +134,7 @@ def parse_event_lines(events: DataFrame) -> DataFrame:
         p["event_timestamp"].alias("event_timestamp"),
         p["passengers"].alias("passengers"),
         flights.alias("flights"),
+        *[p[name].alias(name) for name in record_texts],
     )
 
 

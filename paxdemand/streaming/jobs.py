@@ -21,14 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paxdemand.functions.strict_json import enable_duplicate_keys
-from paxdemand.functions.times import utc_instant
+from paxdemand.functions.times import utc_date, utc_instant
 from paxdemand.operators import ingest
 from paxdemand.operators.legs import ReportParams
-from paxdemand.operators.records import current_state, record_snapshots, STATE_COLUMNS
+from paxdemand.operators.records import current_state, record_snapshots
 from paxdemand.plans.analytics import top_country_per_date
 from paxdemand.sources.tables import number_lines
 from paxdemand.streaming.incremental import LegMetricsStore
-from paxdemand.streaming.tables import read_batches, read_before, read_version, upsert_version, write_batch, write_version
+from paxdemand.streaming.tables import key_bucket, merge_parts, read_batches, write_batch, write_version
+
+#: Columns of the tables that ``tables.read_parts`` reads back.
+RECORD_STATE = "record_key STRING, line_id BIGINT, event_timestamp STRING, n_passengers INT, n_legs INT, n_confirmed INT"
+HOURLY_LINES = "window_start TIMESTAMP, n_lines BIGINT, n_valid BIGINT, n_rejected BIGINT"
+EVENT_WINDOWS = "window_start TIMESTAMP, window_end TIMESTAMP, n_lines BIGINT, n_passengers BIGINT"
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -81,16 +89,11 @@ def start_landing_ingest(spark: SparkSession, lines: DataFrame, landing_path: st
 
 # ------------------------------------------------------------------ record state
 
-def apply_record_batch(spark: SparkSession, events: DataFrame, state_root: str, batch_id: int) -> DataFrame:
+def apply_record_batch(spark: SparkSession, events: DataFrame, state_root: str, batch_id: int) -> None:
     """Merge one batch of feed lines into the record current-state table."""
     enable_duplicate_keys(spark)
     snaps = record_snapshots(ingest.valid_events(ingest.parse_event_lines(events)))
-    prior = read_before(spark, state_root, batch_id,
-                         "record_key STRING, line_id BIGINT, event_timestamp STRING, "
-                         "n_passengers INT, n_legs INT, n_confirmed INT")
-    merged = current_state(prior.select(*STATE_COLUMNS).unionByName(snaps.select(*STATE_COLUMNS)))
-    write_version(merged, state_root, batch_id)
-    return read_version(spark, state_root, batch_id, merged.schema)
+    merge_parts(current_state(snaps), state_root, batch_id, key_bucket("record_key"), current_state)
 
 
 def start_record_state(spark: SparkSession, lines: DataFrame, state_root: str, checkpoint: str,
@@ -110,8 +113,11 @@ def _new_passenger_records(store: LegMetricsStore, lines: DataFrame) -> DataFram
 
     ``dropDuplicates`` keeps the seen records in the query's state store, so
     each micro-batch looks up only its own keys instead of re-reading all
-    history; the state is restored from the checkpoint on restart.
+    history; the state is restored from the checkpoint on restart. It grows with
+    the feed, so it is kept on disk, unless the session names a state store.
     """
+    if lines.sparkSession.conf.get(_STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        lines.sparkSession.conf.set(_STATE_STORE, _ON_DISK)
     return store.passenger_rows(lines).dropDuplicates()
 
 
@@ -148,12 +154,22 @@ def start_top_destination(spark: SparkSession, lines: DataFrame, airports: DataF
 
 # ------------------------------------------------------------------ monitoring
 
+def _merge_windows(counts: DataFrame, root: str, batch_id: int) -> None:
+    """Store updated windows, by day. Counts only grow, so the greater one is the newer."""
+    key = [c for c in counts.columns if c.startswith("window_")]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*[F.max(c).alias(c) for c in rows.columns if c not in key])
+
+    merge_parts(counts, root, batch_id, utc_date(F.col("window_start")), newest)
+
+
 def start_ingest_monitor(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
                          trigger_once: bool = True) -> StreamingQuery:
     """Lines, valid and rejected per UTC hour of arrival.
 
     A windowed streaming aggregation on ``received_at``; each batch's updated
-    windows are upserted into a versioned table. Lines count whenever they come,
+    windows are merged into a table by day. Lines count whenever they come,
     so there is no watermark: the state has one row per hour of the feed.
     """
     enable_duplicate_keys(spark)
@@ -170,7 +186,7 @@ def start_ingest_monitor(spark: SparkSession, lines: DataFrame, root: str, check
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, batch, root, batch_id, ["window_start"])
+        _merge_windows(batch, root, batch_id)
 
     return _start(counts, handle, checkpoint, trigger_once, output_mode="update")
 
@@ -181,7 +197,7 @@ def start_event_time_windows(spark: SparkSession, lines: DataFrame, root: str, c
 
     The watermark trails the newest event time by ``lateness``; lines whose
     event time is older than the watermark when they arrive are dropped and
-    their windows are final.  Updated windows are upserted per batch.
+    their windows are final.  Updated windows are merged per batch.
     """
     enable_duplicate_keys(spark)
     valid = ingest.valid_events(ingest.parse_event_lines(lines))
@@ -202,7 +218,7 @@ def start_event_time_windows(spark: SparkSession, lines: DataFrame, root: str, c
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, batch, root, batch_id, ["window_start"])
+        _merge_windows(batch, root, batch_id)
 
     return _start(counts, handle, checkpoint, trigger_once, output_mode="update")
 
