@@ -41,6 +41,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "passenger_latest_status": feed.passenger_latest_status,
     "status_transitions": feed.status_transitions,
     "record_churn_by_status": feed.record_churn_by_status,
+    "flight_load_factors": feed.flight_load_factors,
+    "feed_alerts": feed.feed_alerts,
     # Airports and itineraries
     "load_airport_lookup": feed.load_airport_lookup,
     "airport_quality_issues": feed.airport_quality_issues,
@@ -106,7 +108,7 @@ TABLES = {
     "eligible_bookings", "confirmed_bookings", "home_leg_table", "unique_leg_passengers", "leg_metrics",
     "passenger_latest_status", "itineraries_before", "itineraries_on_route", "route_booking_index",
     "route_bookings_exploded", "flight_loads", "frequent_travellers", "cancellation_propensity", "record_churn_by_status",
-    "conflicting_passenger_details",
+    "conflicting_passenger_details", "flight_load_factors",
 }
 
 

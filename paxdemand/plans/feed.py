@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxdemand.operators import ingest, records
+from paxdemand.operators import alerts, ingest, loads, records
 from paxdemand.operators.airports import airport_lookup, airport_quality_issues as _quality
 from paxdemand.plans.context import DemandContext
-from paxdemand.sources.tables import read_airports
+from paxdemand.sources.tables import read_airports, read_table
 
 # Reference SQL (DuckDB, over a view ``airports``) for the airport jobs.
 AIRPORT_LOOKUP_SQL = r"""
@@ -112,3 +112,13 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_churn_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per booking record, how often its flights switch status before departure."""
     return records.record_churn(_ctx(spark, data_dir).valid)
+
+
+def flight_load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed passengers of every flight against its planned seats."""
+    return loads.load_factors(_ctx(spark, data_dir).valid, read_table(spark, data_dir, "flight_capacity"))
+
+
+def feed_alerts(spark: SparkSession, data_dir: str, history_days: int = 28, deviations: float = 4.0) -> DataFrame:
+    """Days on which the feed's volume, delay or share of rejected lines was unusual."""
+    return alerts.feed_alerts(_ctx(spark, data_dir).parsed, history_days, deviations)

@@ -155,13 +155,13 @@ def start_top_destination(spark: SparkSession, lines: DataFrame, airports: DataF
 # ------------------------------------------------------------------ monitoring
 
 def _merge_windows(counts: DataFrame, root: str, batch_id: int) -> None:
-    """Store updated windows, by day. Counts only grow, so the greater one is the newer."""
+    """Store updated windows, by month. Counts only grow, so the greater one is the newer."""
     key = [c for c in counts.columns if c.startswith("window_")]
 
     def newest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(*[F.max(c).alias(c) for c in rows.columns if c not in key])
 
-    merge_parts(counts, root, batch_id, utc_date(F.col("window_start")), newest)
+    merge_parts(counts, root, batch_id, F.trunc(utc_date(F.col("window_start")), "month"), newest)
 
 
 def start_ingest_monitor(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
@@ -169,7 +169,7 @@ def start_ingest_monitor(spark: SparkSession, lines: DataFrame, root: str, check
     """Lines, valid and rejected per UTC hour of arrival.
 
     A windowed streaming aggregation on ``received_at``; each batch's updated
-    windows are merged into a table by day. Lines count whenever they come,
+    windows are merged into a table by month. Lines count whenever they come,
     so there is no watermark: the state has one row per hour of the feed.
     """
     enable_duplicate_keys(spark)

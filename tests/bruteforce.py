@@ -89,11 +89,12 @@ def parse_line(text):
                                    "departureDate", "arrivalDate")]
         if not all(_is_str(v) for v in vals):
             return None
-        op = f.get("operatingAirline")
+        op, num = f.get("operatingAirline"), f.get("marketingFlightNumber")
         legs.append((vals[3], i, {"status": st, "airline": vals[0], "origin": vals[1],
                                   "destination": vals[2], "departure_date": vals[3],
                                   "arrival_date": vals[4],
-                                  "operating_airline": op if _is_str(op) else None}))
+                                  "operating_airline": op if _is_str(op) else None,
+                                  "flight_number": num if _is_str(num) else None}))
     legs.sort(key=lambda t: (t[0], t[1]))
     return ts, pax, [leg for _, _, leg in legs]
 
