@@ -13,6 +13,8 @@ is split into day buckets before any window orders it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -127,33 +129,32 @@ def unknown_airport_codes(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     return counts.join(known, "code", "left_anti")
 
 
-def _same_flight(a: Column, b: Column) -> Column:
-    cond = F.lit(True)
-    for c in FLIGHT_FIELDS:
-        cond = cond & a[c].eqNullSafe(b[c])
-    return cond
+def _last_of_each(ordered: str, key: Sequence[str]) -> Column:
+    """Of a sorted array column, the last element of each run with equal ``key`` fields."""
+    def ends(x: Column, i: Column) -> Column:
+        following = F.get(ordered, i + 1)
+        return ~reduce(and_, [x[c].eqNullSafe(following[c]) for c in key])
+
+    return F.filter(ordered, ends)
 
 
 def flight_passenger_rows(valid: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per (line, flight, uci) pair the line carries.
 
-    Deduplicated inside each line with array lambdas (no shuffle): a flight
-    listed twice keeps its later leg in sorted order, a uci listed twice its
-    first listing.  Each row carries the line's ordering key and its ``extra`` columns.
+    Deduplicated inside each line, without a shuffle: a flight listed twice
+    keeps its later leg in sorted order, a uci listed twice its first listing.
+    Sorting brings repeats together, so a large group booking isn't compared
+    pair by pair. Each row carries the line's ordering key and its ``extra`` columns.
     """
-    flights = F.col("flights")
-    n_legs = F.size(flights)
-    last_legs = F.filter(
-        flights,
-        lambda x, i: ~F.exists(F.slice(flights, i + 2, F.greatest(n_legs - i - 1, F.lit(0))),
-                               lambda y: _same_flight(x, y)),
-    )
-    pax = F.col("passengers")
-    first_pax = F.filter(
-        pax,
-        lambda p, i: ~F.exists(F.slice(pax, 1, i), lambda q: q["uci"].eqNullSafe(p["uci"])),
+    by_flight = F.transform("flights", lambda x, i: F.struct(*[x[c].alias(c) for c in FLIGHT_FIELDS], i.alias("at"), x["status"].alias("status")))
+    by_uci = F.transform("passengers", lambda p, i: F.struct(p["uci"].alias("uci"), (-i).alias("at"), *[p[c].alias(c) for c in ("category", "age", "weight")]))
+    # As the output of a generator, the sorted arrays are made once per line and not again for each element.
+    both = F.struct(F.array_sort(by_flight).alias("legs"), F.array_sort(by_uci).alias("pax"))
+    ordered = valid.select("line_id", "event_timestamp", *extra, F.explode(F.array(both)).alias("sorted"))
+    legs = ordered.select(
+        "line_id", "event_timestamp", *extra, _last_of_each("sorted.pax", ["uci"]).alias("pax"),
+        F.explode(_last_of_each("sorted.legs", FLIGHT_FIELDS)).alias("leg"),
     )
-    legs = valid.select("line_id", "event_timestamp", *extra, first_pax.alias("pax"), F.explode(last_legs).alias("leg"))
     rows = legs.select("line_id", "event_timestamp", *extra, "leg", F.explode("pax").alias("p"))
     return rows.select(
         "line_id", "event_timestamp", *extra,
