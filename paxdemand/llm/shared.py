@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 import weakref
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 #: A run of the bytes 0x20 and 0x09 to 0x0D, which separate words.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -49,6 +49,26 @@ def discard(table: DataFrame) -> None:
     path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join ``rows`` with the one row that ``groups`` has for each ``key``, where few keys may hold most rows.
+
+    ``size`` is the column of ``groups`` with a group's number of rows; it isn't
+    returned. Fewer than a thousand groups can hold over a thousandth of all rows.
+    These are broadcast, so that their rows stay where they are; only the others'
+    rows are dealt out by key. Both tables are read twice.
+    """
+    least = F.lit((groups.agg(F.sum(size)).first()[0] or 0) / 1000)
+    large = F.broadcast(groups.where(F.col(size) > least).drop(size))
+    small = groups.where(F.col(size) <= least).drop(size)
+    return rows.join(large, key).unionByName(rows.join(large.select(key), key, "left_anti").join(small, key))
+
+
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is there, in any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``kept``, repeated rows once.
 
