@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paxdemand.operators.report import show_report
-from paxdemand.plans import analytics, feed, itinerary_jobs, landing, modelling, network, network_timing, reports
+from paxdemand.plans import analytics, feed, itinerary_jobs, landing, modelling, network, network_timing, passengers, reports
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     # Feed
@@ -90,6 +90,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "destination_report_documented": analytics.destination_report_documented,
     "hub_connection_times": network_timing.hub_connection_times,
     "booking_lead_bands": network_timing.booking_lead_bands,
+    # Passengers
+    "overlapping_flights": passengers.overlapping_flights,
+    "passenger_journeys": passengers.passenger_journeys,
+    "fastest_connections": passengers.fastest_connections,
+    "broken_connections": passengers.broken_connections,
+    "booking_quality_issues": passengers.booking_quality_issues,
+    "pseudonymised_bookings": passengers.pseudonymised_bookings,
     # Network and models
     "min_hops_from_home": network.min_hops_from_home,
     "airport_components": network.airport_components,
@@ -108,7 +115,8 @@ TABLES = {
     "eligible_bookings", "confirmed_bookings", "home_leg_table", "unique_leg_passengers", "leg_metrics",
     "passenger_latest_status", "itineraries_before", "itineraries_on_route", "route_booking_index",
     "route_bookings_exploded", "flight_loads", "frequent_travellers", "cancellation_propensity", "record_churn_by_status",
-    "conflicting_passenger_details", "flight_load_factors",
+    "conflicting_passenger_details", "flight_load_factors", "overlapping_flights", "passenger_journeys", "broken_connections",
+    "booking_quality_issues", "pseudonymised_bookings",
 }
 
 

@@ -172,21 +172,19 @@ def landing_file_summary(parsed: DataFrame) -> DataFrame:
 
 
 def remove_replayed_lines(valid: DataFrame) -> DataFrame:
-    """One row per distinct valid line text: first line, copies and its key.
+    """The bookings without replays: the first line of each distinct valid text.
 
     Copies are byte-for-byte equal ``value`` strings.  Lines are grouped by
     the SHA-256 digest and length of their text rather than the text itself,
-    so the shuffle moves 40 bytes per distinct line instead of kilobytes of
-    JSON.  The aggregate is partial per task (map-side), so replays of a hot
-    record collapse before the shuffle.
+    so the shuffle moves typed bookings instead of JSON.  The aggregate is
+    partial per task (map-side), so replays of a hot record collapse before
+    the shuffle.  Adds ``n_copies``, how often the text came.
     """
+    legs = F.transform(F.col("flights"), lambda x: F.struct(*[x[c].alias(c) for c in LEG_FIELDS]))
+    booking = F.struct("line_id", "record_key", "event_timestamp", "passengers", legs.alias("flights"))
     return valid.groupBy(
         F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("n_chars")
     ).agg(
-        F.min_by(F.struct("line_id", "record_key"), F.col("line_id")).alias("first"),
+        F.min_by(booking, F.col("line_id")).alias("first"),
         F.count(F.lit(1)).alias("n_copies"),
-    ).select(
-        F.col("first.line_id").alias("line_id"),
-        "n_copies",
-        F.col("first.record_key").alias("record_key"),
-    )
+    ).select("first.*", "n_copies")

@@ -40,11 +40,20 @@ def itineraries_on_route(itineraries: DataFrame, origin: str, destination: str)
     return hit.select("id", "leg_position", "departure_date").orderBy("id", "leg_position")
 
 
+def busiest_route(itineraries: DataFrame) -> tuple[str, str] | None:
+    """Origin and destination that most legs fly, ties by code; None without legs."""
+    legs = itinerary_legs(itineraries).where("origin is not null and destination is not null")
+    top = legs.groupBy("origin", "destination").count().orderBy(F.desc("count"), "origin", "destination").first()
+    return top and (top["origin"], top["destination"])
+
+
 def route_booking_index(itineraries: DataFrame) -> DataFrame:
     """Every directed route with the sorted ids of the rows flying it.
 
-    A route's id list grows with the data; ``itinerary_legs`` is the flat,
-    unbounded form for routes too busy to hold as one array.
+    A route's id list grows with the data: six-letter ids take 16 bytes each in
+    one row, which can't pass 2 GB and should stay far below. With more than about
+    ten million legs on a route, use ``itinerary_legs``, the flat form, which
+    holds the same ids as a row each.
     """
     legs = itinerary_legs(itineraries)
     return legs.groupBy("origin", "destination").agg(

@@ -10,20 +10,25 @@ from paxdemand.functions.times import utc_wall_clock
 FLIGHT = ["airline", "flight_number", "flight_date"]
 
 
-def confirmed_passengers(valid: DataFrame) -> DataFrame:
-    """``FLIGHT`` and ``n_passengers``, those whose latest status on the flight is confirmed.
+def passenger_flights(valid: DataFrame) -> DataFrame:
+    """``FLIGHT``, ``uci``, and ``leg`` and ``record_key`` of the newest line with that passenger on that flight.
 
     A flight is a marketing airline, its flight number and the UTC date of
-    departure; legs without one of them don't count. A passenger's latest status
-    is that of the newest line, and there of the last leg. Repeated lines and
-    passengers change nothing, as only the greatest position is kept.
+    departure; legs without one of them don't count. Of several such legs on the
+    newest line the last one counts. Repeated lines and passengers change nothing,
+    as only the greatest position is kept.
     """
-    legs = valid.select("line_id", "event_timestamp", "passengers.uci", F.posexplode("flights").alias("position", "leg")).select(
+    legs = valid.select("line_id", "event_timestamp", "record_key", "passengers.uci", F.posexplode("flights").alias("position", "leg")).select(
         "leg.airline", "leg.flight_number", F.to_date(utc_wall_clock(F.col("leg.departure_date"))).alias("flight_date"),
-        F.struct("event_timestamp", "line_id", "position").alias("at"), F.col("leg.status").alias("status"), "uci",
+        F.struct("event_timestamp", "line_id", "position").alias("at"), F.struct("leg", "record_key").alias("newest"), "uci",
     ).where("flight_number is not null and flight_date is not null")
-    latest = legs.withColumn("uci", F.explode("uci")).groupBy(*FLIGHT, "uci").agg(F.max_by("status", "at").alias("status"))
-    return latest.groupBy(*FLIGHT).agg(F.count_if(F.col("status") == "CONFIRMED").alias("n_passengers"))
+    latest = legs.withColumn("uci", F.explode("uci")).groupBy(*FLIGHT, "uci").agg(F.max_by("newest", "at").alias("newest"))
+    return latest.select(*FLIGHT, "uci", "newest.*")
+
+
+def confirmed_passengers(valid: DataFrame) -> DataFrame:
+    """``FLIGHT`` and ``n_passengers``, those whose latest status on the flight is confirmed."""
+    return passenger_flights(valid).groupBy(*FLIGHT).agg(F.count_if(F.col("leg.status") == "CONFIRMED").alias("n_passengers"))
 
 
 def planned_seats(capacity: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paxdemand.operators import alerts, ingest, loads, records
 from paxdemand.operators.airports import airport_lookup, airport_quality_issues as _quality
+from paxdemand.operators.lineage import new_folder, stored
 from paxdemand.plans.context import DemandContext
 from paxdemand.sources.tables import read_airports, read_table
 
@@ -63,9 +64,14 @@ def airport_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quality(read_airports(spark, data_dir))
 
 
-def replayed_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct valid line text with its first line and copies."""
-    return ingest.remove_replayed_lines(_ctx(spark, data_dir).valid)
+def replayed_line_removal(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """One row per distinct valid line text with its first line and copies.
+
+    Writes the bookings of these first lines to the new table ``store``, by
+    default in the checkpoint folder.
+    """
+    kept = stored(ingest.remove_replayed_lines(_ctx(spark, data_dir).valid), store or new_folder(spark, "bookings"))
+    return kept.select("line_id", "n_copies", "record_key")
 
 
 def travel_record_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,11 @@ FROM (SELECT id, unnest(flights) AS f, unnest(range(1, len(flights) + 1)) AS pos
 """
 
 ITINERARIES_ON_ROUTE_SQL = f"""
-SELECT id, leg_position, departure_date FROM ({ROUTE_LEGS_SQL})
-WHERE origin = 'AMS' AND destination = 'BUD'
+WITH legs AS ({ROUTE_LEGS_SQL}), busiest AS (
+  SELECT origin, destination FROM legs WHERE origin IS NOT NULL AND destination IS NOT NULL
+  GROUP BY origin, destination ORDER BY count(*) DESC, origin, destination LIMIT 1
+)
+SELECT id, leg_position, departure_date FROM legs JOIN busiest USING (origin, destination)
 """
 
 ROUTE_BOOKING_INDEX_SQL = f"""
@@ -38,10 +41,13 @@ def itineraries_before(spark: SparkSession, data_dir: str, ts: str = "2020-12-15
     return it.itineraries_before(read_itineraries(spark, data_dir), ts)
 
 
-def itineraries_on_route(spark: SparkSession, data_dir: str, origin: str = "AMS",
-                         destination: str = "BUD") -> DataFrame:
-    """Bookings with a direct leg from ``origin`` to ``destination``."""
-    return it.itineraries_on_route(read_itineraries(spark, data_dir), origin, destination)
+def itineraries_on_route(spark: SparkSession, data_dir: str, origin: str | None = None,
+                         destination: str | None = None) -> DataFrame:
+    """Bookings with a direct leg from ``origin`` to ``destination``; by default on the busiest route."""
+    table = read_itineraries(spark, data_dir)
+    if origin is None and destination is None:
+        origin, destination = it.busiest_route(table) or (None, None)
+    return it.itineraries_on_route(table, origin, destination)
 
 
 def route_booking_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,21 +14,45 @@ from pyspark.sql import functions as F
 from paxdemand.functions.times import utc_instant_literal
 from paxdemand.operators.ingest import LEG_FIELDS, PASSENGER_FIELDS
 from paxdemand.operators.legs import ReportParams
+from paxdemand.operators.lineage import new_folder, stored
 from paxdemand.operators.report import REPORT_COLUMNS, destination_summary, order_report
 from paxdemand.plans.context import DemandContext
 from paxdemand.sources.tables import read_booking_events
 
 
+#: What names a booking line in a table of bookings.
+ELIGIBLE_KEY = ["line_id", "record_key", "event_timestamp"]
+
+
 def _ctx(spark: SparkSession, data_dir: str, **params) -> DemandContext:
     return DemandContext(spark, data_dir, ReportParams(**params))
 
 
-def eligible_bookings(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+def eligible_bookings(spark: SparkSession, data_dir: str, store: str | None = None, **params) -> DataFrame:
     """Lines with a carrier leg from the home country departing in the period,
-    with their number of home legs (in period or not)."""
-    return _ctx(spark, data_dir, **params).eligible.select(
-        "line_id", F.col("n_home_legs").cast("int").alias("n_home_legs")
+    with their number of home legs (in period or not).
+
+    Writes these bookings with all their passengers and legs to the new table
+    ``store``, by default in the checkpoint folder; ``report_from_bookings``
+    reads such a table, so further reports don't parse the feed again.
+    """
+    bookings = _ctx(spark, data_dir, **params).eligible.select(
+        *ELIGIBLE_KEY, "passengers", "flights", F.col("n_home_legs").cast("int").alias("n_home_legs")
     )
+    return stored(bookings, store or new_folder(spark, "eligible-bookings")).select("line_id", "n_home_legs")
+
+
+def report_from_bookings(spark: SparkSession, data_dir: str, store: str, exact: bool = False, **params) -> DataFrame:
+    """The destination report of the bookings that ``eligible_bookings`` or ``pseudonymised_bookings`` wrote to ``store``.
+
+    ``data_dir`` holds the airports. The report may have a shorter period than the
+    stored bookings, or ask for confirmed bookings only.
+    """
+    ctx = _ctx(spark, data_dir, **params)
+    bookings = spark.read.parquet(store)
+    known = "record_key" in bookings.columns  # not in a copy without personal identifiers
+    ctx.valid = bookings if known else bookings.withColumn("record_key", F.lit(None).cast("string"))
+    return report_from_context(ctx, exact)
 
 
 def home_leg_table(spark: SparkSession, data_dir: str, **params) -> DataFrame:

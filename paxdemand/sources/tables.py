@@ -44,23 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw feed, one row per landed line."""
-    return spread_lines(read_table(spark, data_dir, "booking_events").select(*EVENT_LINE_COLUMNS))
-
-
-def spread_lines(events: DataFrame) -> DataFrame:
-    """Hash-partition feed lines by ``line_id`` when the scan under-fills the
-    cluster.
-
-    JSON parsing is the heaviest per-line work.  A large feed arrives as many
-    files and splits, so the scan is already wide and nothing is moved; a
-    feed stored as a few unsplittable row groups would otherwise parse in a
-    handful of tasks.  Hash partitioning (not round robin) keeps retries
-    deterministic without a sort.
-    """
-    target = events.sparkSession.sparkContext.defaultParallelism
-    if events.rdd.getNumPartitions() >= target:
-        return events
-    return events.repartition(target, "line_id")
+    return read_table(spark, data_dir, "booking_events").select(*EVENT_LINE_COLUMNS)
 
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +78,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     A split's lines follow each other in one task, so a line's place in its split
     plus the lines of the splits before it is its position. Only one row per
-    split is shuffled, never the lines.
+    split is shuffled, never the lines. ``lines`` is read twice, so persist what is
+    costly to read; further columns pass through.
     """
     placed = lines.withColumn("_at", F.monotonically_increasing_id())
     split = ["file_name", "split_start"]
@@ -112,15 +97,21 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_event_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_event_json_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read landing files of JSON lines (a file, a glob, or a folder with its subfolders) as a feed table.
 
     Each text line becomes one row shaped like ``booking_events``:
     ``file_name`` is the landing file, ``received_at`` its modification time,
-    ``record_key`` is unknown (null) and ``line_id`` orders lines by file and
-    position.  Lines are kept byte for byte; validation happens in ingest.
+    ``record_key`` is unknown (null).  Lines are kept byte for byte; validation
+    happens in ingest.
+
+    ``line_id`` is unique and rises with the position in a file's split, which
+    needs no look at other lines. With ``numbered``, it counts the lines from 1 in
+    order of files and positions, at the price of a second read to count them.
     """
-    return number_lines(raw_lines(spark.read, path)).withColumn("record_key", F.lit(None).cast("string")).select(*EVENT_LINE_COLUMNS)
+    lines = raw_lines(spark.read, path)
+    lines = number_lines(lines) if numbered else lines.withColumn("line_id", F.monotonically_increasing_id())
+    return lines.withColumn("record_key", F.lit(None).cast("string")).select(*EVENT_LINE_COLUMNS)
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:

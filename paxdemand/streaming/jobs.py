@@ -79,9 +79,10 @@ def start_landing_ingest(spark: SparkSession, lines: DataFrame, landing_path: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         below = F.substring_index("file_name", landing_path.rstrip("/") + "/", -1)
-        parsed = ingest.parse_event_lines(number_lines(batch).select(below.alias("file_name"), "line_number", "value")).persist()
-        write_batch(ingest.bookings(parsed, place), os.path.join(out_root, "bookings"), batch_id)
-        write_batch(ingest.rejected_lines(parsed, place), os.path.join(out_root, "quarantine"), batch_id)
+        parsed = ingest.parse_event_lines(batch.select("value", below.alias("file_name"), "split_start")).persist()
+        placed = number_lines(parsed)  # the text is read and parsed once; counting reads what is kept
+        write_batch(ingest.bookings(placed, place), os.path.join(out_root, "bookings"), batch_id)
+        write_batch(ingest.rejected_lines(placed, place), os.path.join(out_root, "quarantine"), batch_id)
         parsed.unpersist()
 
     return _start(lines, handle, checkpoint, trigger_once)
@@ -243,7 +244,7 @@ def start_replay_dedup(spark: SparkSession, lines: DataFrame, root: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = ingest.valid_events(ingest.parse_event_lines(batch)).select(
             "line_id", "record_key", "received_at", F.unhex(F.sha2("value", 256)).alias("digest"),
-            F.to_date("received_at").alias("day"),
+            utc_date(F.col("received_at")).alias("day"),
         ).persist()
         first, last = fresh.agg(F.min("day"), F.max("day")).first()
         remembered = read_batches(spark, seen_root, _SEEN, below=batch_id).where(

@@ -157,7 +157,7 @@ def test_landing_file_summary_adds_up(spark, odd_dir):
     assert all(r["n_lines"] == r["n_valid"] + r["n_rejected"] for r in rows)
 
 
-def test_replayed_line_removal(spark, odd_dir):
+def test_replayed_line_removal(spark, odd_dir, tmp_path):
     from collections import defaultdict
 
     from paxdemand.plans import feed
@@ -170,8 +170,13 @@ def test_replayed_line_removal(spark, odd_dir):
         (min(g, key=lambda e: e["line_id"])["line_id"], len(g), min(g, key=lambda e: e["line_id"])["record_key"])
         for g in groups.values()
     )
-    got = sorted(tuple(r) for r in feed.replayed_line_removal(spark, odd_dir).collect())
+    store = str(tmp_path / "bookings")
+    got = sorted(tuple(r) for r in feed.replayed_line_removal(spark, odd_dir, store=store).collect())
     assert got == expected
+    every = {r["line_id"]: tuple(r) for r in feed.ingest_bookings(spark, odd_dir).collect()}
+    columns = ["line_id", "event_timestamp", "passengers", "flights"]
+    kept = [tuple(r) for r in spark.read.parquet(store).select(columns).collect()]
+    assert sorted(r[0] for r in kept) == [e[0] for e in expected] and all(every[r[0]] == r for r in kept)
 
 
 def test_parse_runs_once_per_line(spark, capsys):

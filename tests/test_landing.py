@@ -58,8 +58,17 @@ def test_lines_are_numbered_by_file_and_position(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "900")
     try:
-        rows = read_event_json_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+        rows = read_event_json_lines(spark, str(tmp_path), numbered=True).orderBy("line_id").collect()
+        quick = read_event_json_lines(spark, str(tmp_path)).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r["value"] for r in rows] == [f"a{i}" for i in range(300)] + [f"b{i}" for i in range(700)]
     assert [r["line_id"] for r in rows] == list(range(1, 1001))
+    assert len({r["line_id"] for r in quick}) == 1000
+    assert {(r["file_name"], r["value"]) for r in quick} == {(r["file_name"], r["value"]) for r in rows}
+
+
+def test_report_from_raw_files_reads_the_text_once(spark, raw, capsys):
+    read_event_json_lines(spark, str(raw / "landing")).explain(mode="simple")
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
