@@ -36,7 +36,7 @@ class WordTokenizer:
     it starts anew, which bounds its memory.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -203,6 +203,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: in
     tokens = staged(tokenised(docs, tokenizer, end_id), "token-ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_tokenizer.cache_clear()  # this worker may have tokenised before; packing needs no words
         packer = Packer(size, TaskContext.get().partitionId() << 33)
 
         def batch_of(pieces: list[tuple]) -> pa.RecordBatch:

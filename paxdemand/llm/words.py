@@ -10,10 +10,14 @@ import pyarrow.compute as pc
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of at most ``rows`` rows, which bounds what a task holds for them."""
+    """The batches in parts of at most ``rows`` rows, which bounds what a task holds for them.
+
+    A Python worker outlives its tasks, so it gives back what Arrow has kept for reuse.
+    """
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def batch_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
