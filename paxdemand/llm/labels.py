@@ -18,8 +18,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) ->
     """
     chosen = (
         labels.where(F.col(label).isin(0, 1) & ~held_out())
-        .select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("_id"), "_id")
+        .select("doc_id", F.col(label).cast("int").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

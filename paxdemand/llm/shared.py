@@ -70,9 +70,14 @@ def exists(spark: SparkSession, folder: str) -> bool:
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, repeated rows once.
+    """The rows of ``docs`` whose ``doc_id`` is in ``kept``; of rows that repeat a doc_id and its text, one.
 
-    Rows without a doc_id can't be referred to and stay as they are.
+    Rows without a doc_id can't be referred to and stay as they are. Columns may
+    have any name and type. Only rows of a repeated doc_id are compared, so all
+    other texts move at most once, to meet their doc_id.
     """
-    named = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-    return named.unionByName(docs.where("doc_id is null"))
+    ids = docs.groupBy("doc_id").agg((F.count("*") > 1).alias("several")).join(kept.select("doc_id"), "doc_id", "left_semi")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(ids, "doc_id")
+    several = rows.where("several").withColumn("text", F.col("row")["text"]).dropDuplicates(["doc_id", "text"])
+    found = rows.where("not several").select("row").union(several.select("row"))
+    return found.select("row.*").unionByName(docs.where("doc_id is null"))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paxdemand.llm.components import connected_components
-from paxdemand.llm.shared import keep_rows, staged
+from paxdemand.llm.shared import join_groups, keep_rows, staged
 
 #: Largest number of differing bits; fingerprints that near share at least 5 of their 8 bytes in place.
 MAX_BITS = 3
@@ -120,7 +120,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     verified bit by bit.
     """
     marked = staged(fingerprints(docs, shingle), "fingerprints")
-    entries = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "index-entries")
+    entries = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "index-entries")
 
     def byte(i: int):
         return F.shiftrightunsigned("fingerprint", 8 * i).bitwiseAND(F.lit(255))
@@ -134,8 +134,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     named = groups.join(entries, groups["node"] == entries["fingerprint"]).select("fingerprint", "root", "first_id")
     smallest = named.groupBy("root").agg(F.min("first_id").alias("linked_id"))
     linked = named.join(smallest, "root").select("fingerprint", "linked_id")
-    ids = entries.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("linked_id", "first_id").alias("component_id"))
-    return marked.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = entries.join(linked, "fingerprint", "left").select("fingerprint", "copies", F.coalesce("linked_id", "first_id").alias("component_id"))
+    return join_groups(marked, staged(ids, "fingerprint-groups"), "fingerprint", "copies").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

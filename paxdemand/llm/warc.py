@@ -13,11 +13,12 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"<\s*/?\s*(?:p|br|div|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^>]*>", re.I)
+_OPENS = re.compile(r"<(?:(!--)|(script|style|noscript|template)\b)", re.I)
+_CLOSES = {"!--": re.compile("-->")} | {n: re.compile(rf"</{n}\s*>", re.I) for n in ("script", "style", "noscript", "template")}
+_BREAK = re.compile(r"<\s*(?:/\s*)?(?:p|br|div|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile("</title", re.I)
+_HTML, _LANGUAGE = re.compile(r"<html\b[^>]*>", re.I), re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
 _GAPS = re.compile(r"[ \t\r\f\v]+")
 _LINES = re.compile(r" ?\n[ \n]*")
 
@@ -27,12 +28,42 @@ RECORD = (
 )
 
 
+def visible(markup: str) -> str:
+    """Markup without comments, scripts and styles. What is never closed stays, and is looked for only once."""
+    kept, at, unclosed = [], 0, set()
+    for opening in _OPENS.finditer(markup):
+        kind = (opening[1] or opening[2]).lower()
+        if opening.start() < at or kind in unclosed:
+            continue
+        closing = _CLOSES[kind].search(markup, opening.end())
+        if closing is None:
+            unclosed.add(kind)
+            continue
+        kept += [markup[at : opening.start()], " "]
+        at = closing.end()
+    return "".join(kept) + markup[at:]
+
+
 def plain_text(markup: str | None) -> str:
-    """A page's visible text: a line for each block, entities resolved, scripts and styles left out."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", markup or "")))
+    """A page's visible text: a line for each block, entities resolved, scripts and styles left out.
+
+    Takes time in proportion to the page, also with tags that never end.
+    """
+    text = visible(markup or "")
+    end = text.rfind(">") + 1  # no tag ends after this
+    text = _TAG.sub("", _BREAK.sub("\n", text[:end])) + text[end:]
     return _LINES.sub("\n", _GAPS.sub(" ", html.unescape(text))).strip()
 
 
+def title_and_language(markup: str) -> tuple[str, str]:
+    """The text of the first title and the language that the first html tag names, empty if there is none."""
+    tags = markup[: markup.rfind(">") + 1]
+    title, page = _TITLE.search(tags), _HTML.search(tags)
+    end = title and _TITLE_END.search(markup, title.end())
+    language = page and _LANGUAGE.search(page[0])
+    return " ".join(plain_text(markup[title.end() : end.start()]).split()) if end else "", language[1] if language else ""
+
+
 def digest(block: bytes) -> str:
     """SHA-1 in base 32, as WARC files label it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
@@ -68,13 +99,13 @@ def make_record(kind: str, source: dict, content_type: str, block: str) -> dict:
 def derive(source: dict) -> list[dict]:
     """The metadata and the conversion record of one response."""
     payload = source["payload"] or ""
-    title, language = _TITLE.search(payload), _LANGUAGE.search(payload)
+    title, language = title_and_language(payload)
     text = plain_text(payload)
     facts = {
         "source-headers": json.dumps(source["http_headers"] or "", ensure_ascii=False),
         "source-payload-digest": digest(payload.encode()),
-        "title": " ".join(plain_text(title[1]).split()) if title else "",
-        "language": language[1] if language else "",
+        "title": title,
+        "language": language,
         "text-digest": digest(text.encode()),
     }
     metadata = "".join(f"{k}: {v}\r\n" for k, v in facts.items() if v)

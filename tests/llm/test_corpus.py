@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paxdemand.llm.chat import PART, format_chats, parse_chats
-from paxdemand.llm.mixing import first_words, mix_sources, mixed_documents
+from paxdemand.llm.mixing import deal_blocks, mix_sources, mixed_documents, words_between
 from paxdemand.llm.neighbours import nearest_neighbours
 from paxdemand.llm.packing import hilbert_key, pack_documents
 from paxdemand.llm.quality import fit_quality, marginals, score_quality
 from paxdemand.llm.toxicity import fit_toxicity, fit_weights, score_toxicity, swapped_terms
-from paxdemand.llm.warc import derivative_records, digest, plain_text
+from paxdemand.llm.warc import derivative_records, digest, plain_text, title_and_language
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -50,9 +51,11 @@ def test_mix_meets_its_targets(table):
     rows = [(i * 10 + k, " w" * (n // 10), s) for i, (s, n) in enumerate(sizes.items()) for k in range(10)] + [(98, None, "a"), (99, " \n", "b")]
     taken, targets = dict.fromkeys(sizes, 0), {}
     for r in mix_sources(table(rows), depth=2).collect():
-        taken[r.source] += r.words
+        taken[r.source] += r.taken
         targets[r.source] = r.target
-        assert r.words <= r["size"] and (r.shard is None) == (r.words == 0)
+        used = [(p.copy, w) for p in r.pieces for w in range(p.first, p.first + p.words)]
+        assert r.taken == len(set(used)) == len(used) <= 2 * r["size"] and all(w < r["size"] for _, w in used)
+        assert all(0 <= p.shard < 4 for p in r.pieces)
     # 1395 words by weights 5, 2, 1 and 5; b and the null source stop at twice their size.
     assert targets == pytest.approx({"a": 600, "b": 80, None: 180, "c": 535}, abs=1e-6)
     assert taken == {s: round(t) for s, t in targets.items()}
@@ -61,9 +64,31 @@ def test_mix_meets_its_targets(table):
     assert sum(len((r.text or "").split()) for r in mixed) == sum(taken.values())
 
 
-def test_first_words_keep_the_text(spark):
-    rows = spark.createDataFrame([(" a b\n c\x01d  e ", n) for n in (1, 3, 4)], "t string, n int")
-    assert [r[0] for r in rows.select(first_words(F.col("t"), F.col("n"))).collect()] == [" a", " a b\n c\x01d", " a b\n c\x01d  e"]
+def test_repeated_rows_and_rows_without_id_are_mixed_each(table):
+    rows = [(7, "one two three four", "a")] * 3 + [(7, "five six", "a"), (None, "seven eight", "a"), (None, "nine", None), (8, "x " * 40, "b")]
+    found = mix_sources(table(rows), share=9).collect()  # more than there is: everything twice
+    assert sorted(r.taken for r in found) == [2, 4, 4, 8, 8, 8, 80]
+    mixed = mixed_documents(table(rows)).collect()
+    assert {r.doc_id for r in mixed} == {7, 8, None} and sum(len(r.text.split()) for r in mixed) == round(57 * 1.5)
+
+
+def test_each_block_is_dealt_once(spark):
+    """Also with very many sources; quotas are split evenly among the shards."""
+    rows = [(i, 1 + i % 3, 4) for i in range(20000)] + [(20000, 4000, 9000), (20001, 0, 5)]
+    dealt = deal_blocks(spark.createDataFrame(rows, "source_no int, quota long, blocks long"), 3, 5).collect()
+    assert len({(r.source_no, r.block) for r in dealt}) == len(dealt) == sum(r[1] for r in rows)
+    assert all(r.block < rows[r.source_no][2] for r in dealt)
+    shards, large = [0] * 8, [0] * 8
+    for r in dealt:
+        shards[r.shard] += 1
+        large[r.shard] += r.source_no == 20000
+    assert max(shards) - min(shards) <= 3 and all(400 < n < 600 for n in large)
+
+
+def test_parts_of_a_text_keep_its_spacing(spark):
+    rows = spark.createDataFrame([(" a b\n c\x01d  e ", i, n) for i, n in ((0, 1), (0, 3), (0, 4), (1, 2), (3, 1))], "t string, i int, n int")
+    parts = [r[0] for r in rows.select(words_between(F.col("t"), F.col("i"), F.col("n"))).collect()]
+    assert parts == [" a", " a b\n c\x01d", " a b\n c\x01d  e", " b\n c\x01d", "  e"]
 
 
 def test_packing_round_trip(table):
@@ -161,6 +186,15 @@ def test_marginals_match_enumeration():
     assert good[3] == pytest.approx(1 / (1 + np.exp(-2.0)))
 
 
+def test_markup_without_end_takes_little_time():
+    start = time.process_time()
+    for piece in ("<script ", "<!-- ", "<", "<title>", "<title ", "<html ", "< ", "</script "):
+        assert plain_text(piece * (2_000_000 // len(piece))) is not None
+        title_and_language(piece * (2_000_000 // len(piece)))
+    assert time.process_time() - start < 60
+    assert plain_text("a<!-- x <script>b</script> --> c<style>d<SCRIPT>e</script >f<!-- g") == "a c"  + "d f<!-- g"
+
+
 def test_warc_records_refer_to_their_source(spark):
     page = "<html lang='en'><title>A &amp; B</title><script>x<1</script><p>One<br>two <b>three</b></p><!-- no --></html>"
     schema = "record_id string, target_uri string, warc_date string, http_headers string, payload string"

@@ -6,9 +6,10 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from paxdemand.llm.components import connected_components
-from paxdemand.llm.exact_dedup import bucket_directory, drop_copies, exact_duplicates
+from paxdemand.llm.exact_dedup import bucket_directory, bucket_of, drop_copies, exact_duplicates
 from paxdemand.llm.repeats import remove_repeats
 from paxdemand.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash
 
@@ -25,6 +26,20 @@ def test_exact_duplicates_match_brute_force(table):
     assert exact_duplicates(table([])).isEmpty()
 
 
+def test_bucket_owners_tell_colliding_texts_apart(table):
+    """With only four keys for all texts, equal bytes alone make a group; each bucket owns its range of keys."""
+    rows = [(i, f"text {i % 37}") for i in range(300)] + [(None, "text 1")] * 2
+    few = F.shiftleft(F.pmod(F.xxhash64("body"), F.lit(4)), 62)
+    found = exact_duplicates(table(rows), bucket_rows=1, key=few).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found if r.doc_id is not None} == {
+        (i, i % 37, len(range(i % 37, 300, 37)) + 2 * (i % 37 == 1)) for i in range(300)
+    }
+    assert len(found) == 302 and all(r.keep_id == 1 for r in found if r.doc_id is None)
+    directory = bucket_directory({0: 9, 1: 1, 2: 9, 3: 9}, bucket_rows=9, max_depth=2)
+    owners = table([(i, None) for i in range(4)]).select(bucket_of(F.shiftleft("doc_id", 62), directory)).collect()
+    assert [r[0] for r in owners] == directory == [0, 1, 2, 3]
+
+
 def test_directory_splits_only_overfull_buckets():
     directory = bucket_directory({0: 5, 1: 5, 2: 1, 3: 1}, bucket_rows=6, max_depth=2)
     assert directory == [0, 1, 2, 2]
