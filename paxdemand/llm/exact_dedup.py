@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from paxdemand.llm.shared import SPACES, keep_rows, staged
+from paxdemand.llm.shared import SPACES, discard, keep_rows, staged
 from paxdemand.llm.words import slices
 
 #: The directory never looks at more than this many leading bits of a key.
@@ -116,7 +116,12 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = 10_000, key: Column | N
     dealt = entries.repartition(bucket).sortWithinPartitions("key").select("entry", "key", "body", F.array_min("ids"), F.size("ids"))
     index = staged(dealt.mapInArrow(_chains, f"entry long, keep_id {id_type}, group_size long, text_sha256 string"), "text-index")
     found = entries.select("entry", "ids").join(index, "entry").withColumn("doc_id", F.explode("ids"))
-    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    copies = staged(
+        found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"), "text-copies"
+    )
+    discard(entries)
+    discard(index)
+    return copies
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

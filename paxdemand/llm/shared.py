@@ -35,7 +35,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     table = spark.read.schema(df.schema).parquet(path)
