@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paxdemand.llm.components import connected_components
 from paxdemand.llm.exact_dedup import bucket_directory, bucket_of, drop_copies, exact_duplicates
-from paxdemand.llm.repeats import remove_repeats
+from paxdemand.llm.repeats import remove_repeats, repeated_strings
 from paxdemand.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash
 
 ODD = [(1, None), (2, ""), (3, "a  b"), (4, "a\tb"), (5, "a b "), (6, "a b"), (7, "é b"), (7, "é b"), (8, " "), (9, " ")]
@@ -112,6 +112,32 @@ def test_repeated_passages_match_brute_force(table):
     texts = [None, "", noise(99), shared, noise(50) + shared[:101] + noise(70), noise(9) + shared[150:251] + shared[150:260],
              "la " * 200, "x" + "la " * 150, shared, shared[:99], noise(300) + shared[:200] + "!" + shared[201:], "é" * 300]
     docs = list(enumerate(texts))
-    found = {r.doc_id: (bytes(r.kept), r.n_removed) for r in remove_repeats(table(docs)).collect()}
-    assert found == brute_repeats(docs)
+    for common in (20_000, 1):  # 1: the strings of every shared anchor go one by one
+        found = {r.doc_id: (bytes(r.kept), r.n_removed) for r in remove_repeats(table(docs), common).collect()}
+        assert found == brute_repeats(docs)
     assert remove_repeats(table([])).isEmpty()
+
+
+def test_passages_of_texts_that_share_a_doc_id(table):
+    """Two texts under one doc_id are two documents, a repeated row is one, and rows without a doc_id come first."""
+    draw = random.Random(6)
+    once, shared, other = ("".join(draw.choices("abcdefgh", k=n)) for n in (200, 150, 300))
+    rows = [(1, once + shared), (1, shared), (2, other), (2, other), (None, other[:120]), (3, shared + once)]
+    found = sorted((r.doc_id or 0, r.n_removed, len(r.kept)) for r in remove_repeats(table(rows)).collect())
+    ones = [row for row in found if row[0] == 1]
+    assert ones in ([(1, 0, 350), (1, 150, 0)], [(1, 0, 150), (1, 150, 200)])
+    assert [row for row in found if row[0] != 1] == [(0, 0, 120), (2, 120, 180), (2, 120, 180), (3, 350, 0)]
+
+
+def test_repeated_strings_are_told_apart_by_their_bytes():
+    """Different strings in one bucket stay apart, also where they differ in a single byte or repeat with a period."""
+    draw = random.Random(7)
+    text = "".join(draw.choices("ab", k=400)).encode()
+    data = text + text[:150] + b"c" + text[151:300] + b"ab" * 90 + b"a" * 300 + text[5:200]
+    starts = sorted(draw.sample(range(len(data) - 99), 900))
+    seen, again = set(), []
+    for at in starts:
+        again.append(data[at : at + 100] in seen)
+        seen.add(data[at : at + 100])
+    assert repeated_strings(np.frombuffer(data, np.uint8), np.array(starts)).tolist() == again
+    assert 0 < sum(again) < len(again)
