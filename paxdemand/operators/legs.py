@@ -109,22 +109,23 @@ def eligible_lines(valid: DataFrame, codes: Sequence[str], params: ReportParams)
     )
 
 
-def home_legs(eligible: DataFrame, codes: Sequence[str], params: ReportParams) -> DataFrame:
+def home_legs(eligible: DataFrame, codes: Sequence[str], params: ReportParams, keep: Sequence[str] = ()) -> DataFrame:
     """One row per home leg of each eligible line (replays give their own rows).
 
     Columns: the line's feed columns, ``leg_index`` (0-based position in the
     sorted flights), the six leg fields with ``airline`` taken from
     ``params.airline_field``, ``operating_airline`` and the line's
     ``passengers`` and sorted ``flights`` (pruned by Catalyst when unused).
+    ``keep`` names further columns of the line.
     """
     indexed = F.transform("flights", lambda x, i: F.struct(i.alias("leg_index"), x.alias("leg")))
 
-    def keep(leg: Column) -> Column:
+    def counts(leg: Column) -> Column:
         ok = is_home_leg(leg, codes, params)
         return ok & in_period(leg, params) if params.period_scope == "leg" else ok
 
-    chosen = F.filter(indexed, lambda s: keep(s["leg"]))
-    legs = eligible.select("line_id", "record_key", "event_timestamp", "passengers", "flights", F.explode(chosen).alias("h"))
+    chosen = F.filter(indexed, lambda s: counts(s["leg"]))
+    legs = eligible.select("line_id", "record_key", "event_timestamp", "passengers", "flights", *keep, F.explode(chosen).alias("h"))
     leg = F.col("h.leg")
     return legs.select(
         "line_id",
@@ -137,6 +138,7 @@ def home_legs(eligible: DataFrame, codes: Sequence[str], params: ReportParams) -
         leg["operating_airline"].alias("operating_airline"),
         "passengers",
         "flights",
+        *keep,
     )
 
 
