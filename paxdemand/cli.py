@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paxdemand.operators.report import show_report
-from paxdemand.plans import analytics, feed, itinerary_jobs, landing, modelling, network, network_timing, passengers, reports
+from paxdemand.plans import analytics, daily, feed, itinerary_jobs, landing, modelling, network, network_timing, passengers, reports
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     # Feed
@@ -52,6 +52,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "route_bookings_exploded": itinerary_jobs.route_bookings_exploded,
     # The report and its building blocks
     "destination_report": reports.destination_report,
+    "daily_report_run": daily.daily_report_run,
     "eligible_bookings": reports.eligible_bookings,
     "home_leg_table": reports.home_leg_table,
     "unique_leg_passengers": reports.unique_leg_passengers,

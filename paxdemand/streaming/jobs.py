@@ -28,9 +28,9 @@ from paxdemand.operators.records import current_state, record_snapshots
 from paxdemand.plans.analytics import top_country_per_date
 from paxdemand.sources.tables import number_lines
 from paxdemand.streaming.incremental import LegMetricsStore
-from paxdemand.streaming.tables import key_bucket, merge_parts, read_batches, write_batch, write_version
+from paxdemand.streaming.tables import add_changes, merge_parts, read_batches, read_merged, write_batch, write_version
 
-#: Columns of the tables that ``tables.read_parts`` reads back.
+#: Columns of the stored tables.
 RECORD_STATE = "record_key STRING, line_id BIGINT, event_timestamp STRING, n_passengers INT, n_legs INT, n_confirmed INT"
 HOURLY_LINES = "window_start TIMESTAMP, n_lines BIGINT, n_valid BIGINT, n_rejected BIGINT"
 EVENT_WINDOWS = "window_start TIMESTAMP, window_end TIMESTAMP, n_lines BIGINT, n_passengers BIGINT"
@@ -94,7 +94,12 @@ def apply_record_batch(spark: SparkSession, events: DataFrame, state_root: str,
     """Merge one batch of feed lines into the record current-state table."""
     enable_duplicate_keys(spark)
     snaps = record_snapshots(ingest.valid_events(ingest.parse_event_lines(events)))
-    merge_parts(current_state(snaps), state_root, batch_id, key_bucket("record_key"), current_state)
+    add_changes(current_state(snaps), state_root, batch_id, RECORD_STATE, current_state)
+
+
+def read_record_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """The newest state of every record."""
+    return read_merged(spark, state_root, RECORD_STATE, current_state)
 
 
 def start_record_state(spark: SparkSession, lines: DataFrame, state_root: str, checkpoint: str,
