@@ -30,6 +30,8 @@ _BYTES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 _SLICE, _MARGIN = 1 << 17, 256
 #: Runs compared together, about 150 bytes each.
 _ROWS = 10_000
+#: The place of a text that repeats an earlier one from end to end.
+_WHOLE = -1
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -205,6 +207,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _covered(size: int, places: np.ndarray) -> np.ndarray:
     """Which bytes of a document the repeated strings cover."""
+    if (places == _WHOLE).any():
+        return np.ones(size, bool)
     edges = np.zeros(size + 1, np.int64)
     np.add.at(edges, places >> 7, 1)
     np.add.at(edges, (places >> 7) + (places & 127) + LENGTH, -1)
@@ -226,6 +230,16 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """``doc`` of every text of ``LENGTH`` bytes or more that equals the text of an earlier document."""
+    rows = staged(texts.where(F.octet_length("text") >= LENGTH).select("doc", F.unhex(F.sha2("text", 256)).alias("copy")), "text-digests")
+    groups = staged(rows.groupBy("copy").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1"), "copied-texts")
+    copies = staged(join_groups(rows, groups, "copy", "n").where("doc != first").select("doc").distinct(), "later-copies")
+    discard(rows)
+    discard(groups)
+    return copies
+
+
 def remove_repeats(docs: DataFrame, common: int = 20_000) -> DataFrame:
     """Each text without the bytes of any ``LENGTH``-byte string that also starts earlier.
 
@@ -238,6 +252,8 @@ def remove_repeats(docs: DataFrame, common: int = 20_000) -> DataFrame:
     hash; rows that repeat doc_id and text count once and get the same result.
     Rows without a doc_id come before all others. An empty table gives an empty result.
 
+    A text that equals an earlier one (by SHA-256) goes as a whole. All its strings start
+    earlier, so nothing is looked up in it, and copies cost no more than their own size.
     Anchors that occur once, the bulk, are gone after one aggregate. Of equal runs, each
     task sends on one. The strings of an anchor with over ``common`` runs are dealt
     out by their own hash, so no task gets all that stands around a common phrase.
@@ -247,7 +263,8 @@ def remove_repeats(docs: DataFrame, common: int = 20_000) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     doc_type = f"doc struct<doc_id:{id_type},digest:bigint>"
 
-    runs = staged(texts.select("doc.*", "text").mapInArrow(_runs, f"doc_id {id_type}, digest long, place long, anchor long"), "runs")
+    copies = _later_copies(texts)
+    runs = staged(texts.join(copies, "doc", "left_anti").select("doc.*", "text").mapInArrow(_runs, f"doc_id {id_type}, digest long, place long, anchor long"), "runs")
     shared = staged(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").withColumn("split", F.col("n") > common), "shared-anchors")
     members = join_groups(runs, shared, "anchor", "n").groupBy(F.struct("doc_id", "digest").alias("doc"))
     listed = staged(members.agg(F.collect_set(F.struct("place", "anchor", "split")).alias("runs")), "shared-runs")
@@ -260,8 +277,10 @@ def remove_repeats(docs: DataFrame, common: int = 20_000) -> DataFrame:
     met = pieces.where("piece is not null").select(F.coalesce("anchor", F.xxhash64("piece")).alias("owner"), "doc", "place", "piece")
     later = met.repartition("owner").sortWithinPartitions("owner", "doc", "place").mapInArrow(_repeats, f"{doc_type}, place long")
     places = pieces.where("piece is null").select("doc", "place").union(later)
-    gone = staged(places.groupBy("doc").agg(F.collect_list("place").alias("places")), "repeated-places")
+    found = places.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    gone = staged(found.union(copies.select("doc", F.array(F.lit(_WHOLE).cast("long")))), "repeated-places")
     discard(pieces)
+    discard(copies)
     return texts.join(gone, "doc", "left").mapInArrow(_without, f"doc_id {id_type}, n_removed long, n_spans long, kept binary")
 
 

@@ -8,9 +8,11 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from paxdemand.llm import repeats
 from paxdemand.llm.components import connected_components
 from paxdemand.llm.exact_dedup import bucket_directory, bucket_of, drop_copies, exact_duplicates
 from paxdemand.llm.repeats import remove_repeats, repeated_strings
+from paxdemand.llm.shared import staged
 from paxdemand.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash
 
 ODD = [(1, None), (2, ""), (3, "a  b"), (4, "a\tb"), (5, "a b "), (6, "a b"), (7, "é b"), (7, "é b"), (8, " "), (9, " ")]
@@ -118,6 +120,22 @@ def test_repeated_passages_match_brute_force(table):
     assert remove_repeats(table([])).isEmpty()
 
 
+def test_whole_copies_add_nothing_to_look_up(table, monkeypatch):
+    draw, rows = random.Random(8), {}
+    texts = ["".join(draw.choices("abcdefgh é", k=400)) for _ in range(5)] + ["short"]
+
+    def counted(df, name):
+        kept = staged(df, name)
+        rows[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(repeats, "staged", counted)
+    docs = [(len(texts) * copy + i, text) for copy in range(6) for i, text in enumerate(texts)]
+    found = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeats(table(docs)).collect()}
+    assert found == {doc: (*left, int(left[1] > 0)) for doc, left in brute_repeats(docs).items()}
+    assert rows["run-bytes"] == 0
+
+
 def test_passages_of_texts_that_share_a_doc_id(table):
     """Two texts under one doc_id are two documents, a repeated row is one, and rows without a doc_id come first."""
     draw = random.Random(6)
