@@ -78,9 +78,12 @@ def purge_expired_lines(spark: SparkSession, store: str, as_of: str = "2021-01-0
     (see ``operators.upkeep.purge_actions``). Running it again purges nothing.
     """
     enable_duplicate_keys(spark)
-    parsed = ingest.parse_event_lines(read_parts(spark, f"{store}/feed", FEED), PURGE_FIELD)
+    parsed = ingest.parse_event_lines(read_parts(spark, f"{store}/feed", FEED), PURGE_FIELD).select(
+        "line_id", "received_date", "record_key", "event_timestamp", "is_valid", *PURGE_FIELD
+    ).persist()  # the decision reads ids and dates twice, the text is parsed once
     decided, run = purge_actions(parsed, as_of), newest_version(spark, f"{store}/purges") + 1
     write_version(decided, f"{store}/purges", run)
+    parsed.unpersist()
     actions = read_version(spark, f"{store}/purges", run, decided.schema)
     purged = actions.where("action = 'purge'").select("received_date", "line_id")
     touched = _parts(purged, period)

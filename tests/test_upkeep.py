@@ -109,6 +109,16 @@ def test_backfill(spark, tmp_path, period):
     assert run() == {(d, 1, 0, 0) for d in days}
 
 
+def test_purge_parses_the_feed_once(spark, tmp_path, monkeypatch):
+    enable_duplicate_keys(spark)
+    events = upkeep.dated(feed_df(spark, [event(purgeDateAmd="2020-06-01T00:00:00Z")], record_key=["A"]))
+    write_parts(events, f"{tmp_path}/feed", 0, upkeep.part_of("day"), [])
+    kept, decide = [], upkeep.purge_actions
+    monkeypatch.setattr(upkeep, "purge_actions", lambda parsed, as_of: kept.append(parsed.is_cached) or decide(parsed, as_of))
+    assert upkeep.purge_expired_lines(spark, str(tmp_path)).count() == 1
+    assert kept == [True]
+
+
 def test_purge(spark, tmp_path):
     """A record's newest dated line decides for all its lines, rejected ones too."""
     enable_duplicate_keys(spark)
