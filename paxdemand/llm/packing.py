@@ -8,35 +8,36 @@ neighbours share a sequence.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paxdemand.llm.shared import staged
-from paxdemand.llm.words import batch_words, ragged, slices
+from paxdemand.llm.words import ragged, slices, word_numbers
 
 DIMENSIONS, BITS = 3, 16
 
 
 #: A word of Latin letters with ASCII marks after it; the two parts have tokens of their own.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+_PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 
 class WordTokenizer:
     """Token ids by a lower-casing tokenizer that never joins words across white space.
 
-    Encodes each distinct word once and keeps it; with more than ``most`` words
-    it starts anew, which bounds its memory.
+    Encodes each distinct part of a word once and keeps it; with more than ``most``
+    parts it starts anew, which bounds its memory.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -48,45 +49,54 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.parts: dict[str, bytes] = {"": b""}  # ids as little-endian unsigned 32-bit
-        self.ids, self.ends = bytearray(), array("q", [0])
+        self.ids, self.ends = array("I"), array("q", [0])  # of the parts by number
 
     def _encode(self, words: list[str]) -> None:
-        """Learn the ids of letter-only words: all in one text, told apart by the tokens that close a word."""
+        """Learn letter-only words: many in one text, told apart by the tokens that close a word."""
         for at in range(0, len(words), 10_000):
             part = words[at : at + 10_000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            stops, flat = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist(), ids.tobytes()
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
+            stops = np.flatnonzero(self.closes[ids]) + 1
             if len(stops) == len(part):
-                self.parts.update((w, flat[a:b]) for w, a, b in zip(part, [0, *stops], stops))
+                self._keep(part, ids, stops)
             else:
                 self._encode_each(part)
 
     def _encode_each(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.parts.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
-
-    def learn(self, words: list[str]) -> None:
-        split = [(m[1].lower(), m[2]) if (m := _PLAIN.fullmatch(w)) else ("", w) for w in words]
-        self._encode([w for w in dict.fromkeys(x[0] for x in split) if w not in self.parts])
-        self._encode_each([w for w in dict.fromkeys(x[1] for x in split) if w not in self.parts])
-        for word, (letters, rest) in zip(words, split):
-            self.number[word] = len(self.number)
-            self.ids += self.parts[letters] + self.parts[rest]
-            self.ends.append(len(self.ids) // 4)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self._keep(words, np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([len(ids) for ids in found], dtype=np.int64))
+
+    def _keep(self, words: list[str], ids: np.ndarray, stops: np.ndarray) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.ends.frombytes((len(self.ids) + stops).tobytes())
+        self.ids.frombytes(ids.tobytes())
+
+    def learn(self, words: list[str]) -> np.ndarray:
+        """The numbers of distinct parts of words."""
+        new = [w for w in words if w not in self.number]
+        if len(self.number) + len(new) > self.most:
+            self.forget()
+            new = words
+        if new:
+            self._encode([w for w in new if w.isalpha()])
+            self._encode_each([w for w in new if not w.isalpha()])
+        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in order, and the number of ids of each text."""
-        codes, counts, distinct = batch_words(texts)
-        if len(self.number) + len(distinct) > self.most:
-            self.forget()
-        self.learn([w for w in distinct if w not in self.number])
-        words = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[codes]
-        ids, ends = np.frombuffer(self.ids, "<u4"), np.array(self.ends)
-        lengths = np.diff(ends)[words]
+        codes, counts, distinct = word_numbers(texts)
+        plain = pc.extract_regex(distinct, _PLAIN)  # null for other words
+        letters = pc.utf8_lower(pc.fill_null(pc.struct_field(plain, "letters"), ""))
+        parts = pa.concat_arrays([letters, pc.coalesce(pc.struct_field(plain, "marks"), distinct)]).dictionary_encode()
+        numbers = self.learn(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        pairs = numbers[parts.indices.to_numpy()].reshape(2, -1).T.ravel()
+        known, ends = np.array(self.ids), np.array(self.ends)
+        sizes = np.diff(ends)[pairs]
+        ids, sizes = known[ragged(ends[pairs], sizes)], sizes.reshape(-1, 2).sum(axis=1)
+        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
         total = np.concatenate(([0], np.cumsum(lengths)))
         stops = np.cumsum(counts)
-        return ids[ragged(ends[words], lengths)], total[stops] - total[stops - counts]
+        return ids[ragged(starts, lengths)], total[stops] - total[stops - counts]
 
 
 @lru_cache(maxsize=1)

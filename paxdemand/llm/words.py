@@ -20,16 +20,23 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
     pa.default_memory_pool().release_unused()
 
 
-def batch_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split texts at ASCII white space.
 
     Returns the word number of every word in order, the number of words of each
-    text (0 for null) and the distinct words by number.
+    text (0 for null) and the distinct words by number. White space at either end
+    of a text counts as next to an empty word.
     """
     lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     words = lists.flatten().dictionary_encode()
-    codes, distinct = words.indices.to_numpy(zero_copy_only=False), words.dictionary.to_pylist()
+    return words.indices.to_numpy(zero_copy_only=False), counts, words.dictionary
+
+
+def batch_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """As ``word_numbers``, without empty words and with the distinct words in a list."""
+    codes, counts, words = word_numbers(texts)
+    distinct = words.to_pylist()
     if "" in distinct:  # at the ends of texts with outer white space
         real = codes != distinct.index("")
         owner = np.repeat(np.arange(len(counts)), counts)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from paxdemand.llm.chat import PART, format_chats, parse_chats
 from paxdemand.llm.mixing import deal_blocks, mix_sources, mixed_documents, words_between
 from paxdemand.llm.neighbours import nearest_neighbours
-from paxdemand.llm.packing import hilbert_key, pack_documents
+from paxdemand.llm.packing import WordTokenizer, hilbert_key, pack_documents
 from paxdemand.llm.quality import fit_quality, marginals, score_quality
 from paxdemand.llm.toxicity import fit_toxicity, fit_weights, score_toxicity, swapped_terms
 from paxdemand.llm.warc import derivative_records, digest, plain_text, title_and_language
@@ -110,6 +110,17 @@ def test_packing_round_trip(table):
     assert pack_documents(table([]), TOKENIZER).isEmpty()
 
 
+def test_parts_of_words_are_encoded_once():
+    encoder, tokenizer = WordTokenizer(TOKENIZER, most=12), Tokenizer.from_file(TOKENIZER)
+    texts = ["Sun, sun. SUN! été İ' it's", "moon, Moon. MOON! Été, привет", None, " "]
+    again = ["sun Sun! SUN. sun,", "Moon moon. MOON, moon! ÉTÉ."]
+    for part in (texts, again):
+        ids, counts = encoder.encode(pa.array(part, pa.string()))
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in part]
+        assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
+        encoder.tokenizer = None  # the second texts have only parts that are known
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = hilbert_key(cells, bits=3)
