stream_ingest_monitor: check a line once and read its fields in place

Symptom: Counting valid lines per hour took 942 CPU seconds per GB of stored feed, nearly all of it in parsing.
Evidence: On 260,000 lines the four parsing stages took 8 to 10 s of task time each; for every field it read, the parser hashed the line again and copied its whole JSON value.
Fix: The parser checks a line once and reads all fields from the parsed value where it lies. All jobs on the feed share this parser.
Effect: at 1 GB of input CPU 1595 -> 1783 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.81 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3491 -> 2582 s, shuffle 8.14 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 10.08 -> 10.08 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1858 -> 1518 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.80 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -30,27 +30,32 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+#: Path of the line's own value in the output of ``parse_wrapped``.
+LINE = "$[0]"
+
+
 def parse_wrapped(line: Column) -> Column:
     """One parse of ``[<line>\\n,"<digest>"]``: the input of ``single_object``.
 
-    Materialise it once (e.g. as the output of a generator) before calling
-    ``single_object``, which reads it three times.
+    Materialise it once (e.g. as the output of a generator) before reading
+    fields from it, as each reading would parse the line again.
     """
     return F.try_parse_json(F.concat(F.lit("["), line, F.lit('\n,"'), F.md5(line), F.lit('"]')))
 
 
-def single_object(wrapped: Column, line: Column) -> Column:
-    """VARIANT of the line's single top-level value, or null when the line is
-    not exactly one JSON value followed only by white space.
+def single_object(wrapped: Column, line: Column, content: Column) -> Column:
+    """``content``, or null when the line is not exactly one JSON value followed
+    only by white space.
 
-    Callers check object-ness through field access: a path into a non-object
-    gives null.
+    ``content`` holds all fields wanted, read from ``wrapped`` below ``LINE``: so
+    the line is checked once, and its value isn't copied out first. Object-ness is
+    checked by field access: a path into a non-object gives null.
     """
     well_formed = (
         (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(line))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
-    return F.when(well_formed, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(well_formed, content)
 
 
 def field(v: Column, path: str) -> Column:

@@ -27,9 +27,9 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxdemand.functions.strict_json import json_int_truncated, json_string, parse_wrapped, single_object
+from paxdemand.functions.strict_json import LINE, json_int_truncated, json_string, parse_wrapped, single_object
 
-_RECORD = "$.event.DataElement.travelrecord"
+_RECORD = f"{LINE}.event.DataElement.travelrecord"
 
 PASSENGER_FIELDS = ["uci", "category", "age", "weight"]
 LEG_FIELDS = ["status", "airline", "origin", "destination", "departure_date", "arrival_date"]
@@ -95,17 +95,18 @@ def parse_event_lines(events: DataFrame, record_texts: Mapping[str, str] = Mappi
     # without it Catalyst pushes the validity filter below the projection and
     # re-parses the JSON for every field the filter reads.
     wrapped = events.select(*keep, F.explode(F.array(parse_wrapped(F.col("value")))).alias("_w"))
-    obj = single_object(F.col("_w"), F.col("value"))
+    line = F.col("_w")
     passengers = F.transform(
-        F.try_variant_get(obj, f"{_RECORD}.passengersList", _PASSENGER_SHAPE), _passenger
+        F.try_variant_get(line, f"{_RECORD}.passengersList", _PASSENGER_SHAPE), _passenger
     )
-    legs = F.transform(F.try_variant_get(obj, f"{_RECORD}.productsList", _PRODUCT_SHAPE), _leg)
-    parsed = F.struct(
-        json_string(obj, "$.timestamp").alias("event_timestamp"),
+    legs = F.transform(F.try_variant_get(line, f"{_RECORD}.productsList", _PRODUCT_SHAPE), _leg)
+    fields = F.struct(
+        json_string(line, f"{LINE}.timestamp").alias("event_timestamp"),
         passengers.alias("passengers"),
         F.array_sort(legs).alias("legs"),
-        *[json_string(obj, f"{_RECORD}.{field}").alias(name) for name, field in record_texts.items()],
+        *[json_string(line, f"{_RECORD}.{field}").alias(name) for name, field in record_texts.items()],
     )
+    parsed = single_object(line, F.col("value"), fields)
     staged = wrapped.select(*keep, F.explode(F.array(parsed)).alias("_p"))
     p = F.col("_p")
     valid = (

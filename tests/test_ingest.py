@@ -215,3 +215,10 @@ def test_json_lines_files_give_the_same_bookings(spark, odd_dir):
     assert got == sorted(expected)
     files = {r["file_name"] for r in lines.select("file_name").distinct().collect()}
     assert len(files) == 3
+
+
+def test_a_line_is_checked_once(spark, capsys):
+    """One digest wraps the line, one checks it, however many fields are read."""
+    enable_duplicate_keys(spark)
+    ingest.parse_event_lines(feed_df(spark, [GOOD]), {"own_purge_date": "purgeDateAmd"}).explain(mode="formatted")
+    assert capsys.readouterr().out.count("md5(") == 2
