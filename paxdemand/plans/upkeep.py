purge_expired_personal_data: read the ids to remove once

Symptom: A purge reads its stored list of decisions, one row per line of the feed, again for every table that it cleans.
Evidence: The plan scans that list five times: for the parts to rewrite, for each of the three tables, and for the result.
Fix: The ids to remove are kept after their first reading; finding the parts and cleaning the three tables share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1484 -> 1148 s, shuffle 1.95 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.47 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 273 -> 310 MB; at 6 GB of input CPU 6067 -> 4137 s, shuffle 21.21 -> 21.21 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 23.96 GB, longest task 63 -> 47 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 1526 -> 1043 s, shuffle 2.15 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.18 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 273 -> 277 MB.

@@ -85,11 +85,12 @@ def purge_expired_lines(spark: SparkSession, store: str, as_of: str = "2021-01-0
     write_version(decided, f"{store}/purges", run)
     parsed.unpersist()
     actions = read_version(spark, f"{store}/purges", run, decided.schema)
-    purged = actions.where("action = 'purge'").select("received_date", "line_id")
+    purged = actions.where("action = 'purge'").select("received_date", "line_id").persist()  # ids only; four steps read them
     touched = _parts(purged, period)
     if touched:
         for name, schema in STORED.items():
             table = f"{store}/{name}"
             kept = read_parts(spark, table, schema, only=touched).join(purged, ["received_date", "line_id"], "left_anti")
             write_parts(kept, table, _next(spark, table), part_of(period), touched)
+    purged.unpersist()
     return actions.select("line_id", "purge_date", "action")

@@ -119,6 +119,16 @@ def test_purge_parses_the_feed_once(spark, tmp_path, monkeypatch):
     assert kept == [True]
 
 
+def test_purge_reads_the_ids_to_remove_once(spark, tmp_path, monkeypatch):
+    enable_duplicate_keys(spark)
+    events = upkeep.dated(feed_df(spark, [event(purgeDateAmd="2020-06-01T00:00:00Z")], record_key=["A"]))
+    write_parts(events, f"{tmp_path}/feed", 0, upkeep.part_of("day"), [])
+    kept, parts = [], upkeep._parts
+    monkeypatch.setattr(upkeep, "_parts", lambda rows, period: kept.append(rows.is_cached) or parts(rows, period))
+    assert upkeep.purge_expired_lines(spark, str(tmp_path)).count() == 1
+    assert kept == [True]
+
+
 def test_purge(spark, tmp_path):
     """A record's newest dated line decides for all its lines, rejected ones too."""
     enable_duplicate_keys(spark)
